@@ -107,11 +107,10 @@ def apply_deliveries(spark: SparkSession, base_dir: str, lines: DataFrame, state
             F.max_by("snapshot", "seq").alias("snapshot"),
             F.max(F.struct("delivered_at", "delivery_id")).alias("key"),
         ).first()
-    key = F.struct("delivered_at", "delivery_id")
     pending = lines
     if last is not None:
-        done = F.struct(F.lit(last["key"]["delivered_at"]), F.lit(last["key"]["delivery_id"]))
-        pending = lines.where(key > done)
+        t, d = F.lit(last["key"]["delivered_at"]), F.lit(last["key"]["delivery_id"]).cast("bigint")
+        pending = lines.where((F.col("delivered_at") > t) | ((F.col("delivered_at") == t) & (F.col("delivery_id") > d)))
     new_deliveries = pending.groupBy("delivery_id").agg(F.min("delivered_at").alias("delivered_at"))
     if new_deliveries.isEmpty():
         if last is None:
