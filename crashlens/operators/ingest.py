@@ -20,14 +20,28 @@ from pyspark.sql import functions as F
 from crashlens.functions import cleaning as cl
 
 
+def _identity(c: Column) -> Column:
+    return c
+
+
 @dataclass(frozen=True)
 class Field:
-    """One typed output column: its name, the raw column and the rule."""
+    """One typed output column: its name, the raw column and the two cleaning steps.
+
+    ``text`` normalises the raw string (strips, removes or maps characters);
+    ``typed`` turns the normalised text into the output value or NULL.
+    """
 
     name: str
     source: str
-    rule: Callable[[Column], Column]
+    text: Callable[[Column], Column]
+    typed: Callable[[Column], Column]
     dtype: str = "int"
+    parentheses: bool = False
+
+    def rule(self, raw: Column) -> Column:
+        """Both steps on a raw column."""
+        return self.typed(self.text(raw))
 
 
 @dataclass(frozen=True)
@@ -54,11 +68,17 @@ class Layout:
 
 
 def _code(name: str) -> Field:
-    return Field(name, name, cl.parse_code)
+    return Field(name, name, cl.strip_edges, cl.code_from_text)
 
 
 def _paren(name: str) -> Field:
-    return Field(name, name, cl.parse_paren_code)
+    return Field(
+        name, name, lambda c: cl.strip_edges(cl.strip_parentheses(c)), cl.code_from_text, parentheses=True
+    )
+
+
+def _vehicle_id() -> Field:
+    return Field("vehicle_id", "vehicle_id", cl.clean_vehicle_id, _identity, "string")
 
 
 CHARACTERISTICS = Layout(
@@ -67,7 +87,7 @@ CHARACTERISTICS = Layout(
         _code("day"),
         _code("month"),
         _code("year"),
-        Field("hour", "time_of_day", cl.parse_hour),
+        Field("hour", "time_of_day", cl.remove_blanks_and_quotes, cl.hour_from_text),
         _code("light"),
         _code("agglomeration"),
         _code("intersection"),
@@ -97,16 +117,21 @@ PLACES = Layout(
 PERSONS = Layout(
     "road_users",
     (
-        Field("vehicle_id", "vehicle_id", cl.clean_vehicle_id, "string"),
+        _vehicle_id(),
         _code("user_type"),
-        Field("severity", "severity", cl.parse_severity),
+        Field("severity", "severity", cl.strip_edges, lambda s: cl.recode_severity(cl.code_from_text(s))),
         _code("gender"),
         _code("birth_year"),
         _code("equipment_1"),
         _code("equipment_2"),
         _code("equipment_3"),
         _code("pedestrian_location"),
-        Field("pedestrian_action", "pedestrian_action", cl.parse_pedestrian_action),
+        Field(
+            "pedestrian_action",
+            "pedestrian_action",
+            lambda c: cl.map_action_letters(cl.strip_edges(c)),
+            cl.code_from_text,
+        ),
         _code("pedestrian_alone"),
     ),
 )
@@ -114,7 +139,7 @@ PERSONS = Layout(
 VEHICLES = Layout(
     "crash_vehicles",
     (
-        Field("vehicle_id", "vehicle_id", cl.clean_vehicle_id, "string"),
+        _vehicle_id(),
         _code("vehicle_type"),
         _code("fixed_obstacle"),
         _code("movable_obstacle"),
@@ -132,31 +157,61 @@ LAYOUTS: dict[str, Layout] = {
 }
 
 
+def _text_name(f: Field) -> str:
+    return f"_text_{f.name}"
+
+
 def clean(raw: DataFrame, layout: Layout) -> DataFrame:
     """Typed columns of ``layout`` plus ``bad_columns`` for every raw row.
 
     Copies and versions are kept; a row is valid when ``bad_columns`` is empty.
+    Three stacked projections keep every step evaluated once per value: the
+    normalised text of each field, its typed value, then the list of fields
+    whose typed value is NULL. (The optimizer keeps projections apart when
+    merging them would repeat a non-trivial expression.)
     """
-    typed = [(f, f.rule(F.col(f.source)).cast(f.dtype)) for f in layout.fields]
-    checks = [(f.source, expr) for f, expr in typed]
-    return raw.select(
+    texts = raw.select(
         *[F.col(c) for c in layout.head],
-        *[expr.alias(f.name) for f, expr in typed],
+        *[f.text(F.col(f.source)).alias(_text_name(f)) for f in layout.fields],
         *[F.col(c) for c in layout.tail],
-        cl.bad_columns(checks).alias("bad_columns"),
     )
+    typed = texts.select(
+        *[F.col(c) for c in layout.head],
+        *[f.typed(F.col(_text_name(f))).cast(f.dtype).alias(f.name) for f in layout.fields],
+        *[F.col(c) for c in layout.tail],
+    )
+    checks = [(f.source, F.col(f.name)) for f in layout.fields]
+    return typed.select("*", cl.bad_columns(checks).alias("bad_columns"))
+
+
+def fence(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The same rows and the given columns, behind a one-element ``inline``.
+
+    The optimizer moves a filter below a projection by substituting the
+    projected expressions into the condition; below the cleaning projections
+    that would re-run every trim, pattern match and cast inside the filter (at
+    about four times the cost). A generator's output cannot be substituted, so
+    a filter placed after this fence tests the values already computed.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))
+
+
+def _all_parsed(layout: Layout) -> Column:
+    cond = F.lit(True)
+    for f in layout.fields:
+        cond = cond & F.col(f.name).isNotNull()
+    return cond
 
 
 def valid_rows(cleaned: DataFrame, layout: Layout) -> DataFrame:
     """Rows of a cleaned table that passed every rule, in output column order."""
-    return cleaned.where(F.size("bad_columns") == 0).select(*layout.output_columns)
+    return fence(cleaned, layout.output_columns).where(_all_parsed(layout))
 
 
 def rejected_rows(cleaned: DataFrame, layout: Layout) -> DataFrame:
     """Quarantine: rejected rows with their accident id and offending columns."""
-    return cleaned.where(F.size("bad_columns") > 0).select(
-        F.lit(layout.table).alias("source"), "accident_id", "bad_columns", "received_at"
-    )
+    kept = ["accident_id", "bad_columns", "received_at"]
+    return fence(cleaned, kept).where(F.size("bad_columns") > 0).select(F.lit(layout.table).alias("source"), *kept)
 
 
 def ingest(raw: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
