@@ -149,6 +149,12 @@ class SeverityModel:
         )
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for the iterative forest fit; larger inputs are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def fit_severity_model(details: DataFrame, seed: int = 0, holdout: bool = False) -> SeverityModel:
     """Rebalance, encode, index, split, and train the forest.
 
@@ -175,7 +181,7 @@ def fit_severity_model(details: DataFrame, seed: int = 0, holdout: bool = False)
         split = idx.transform(asm.transform(enc.transform(rows)))
     train = split.where("is_train")
     test = split.where(~F.col("is_train"))
-    train_cached = train.select("features", "label").cache()
+    train_cached = _spread(train.select("features", "label")).cache()
     model = forest(seed=seed).fit(train_cached)
     feature_model = PipelineModel(stages=[enc, asm, idx])
     return SeverityModel(feature_model, enc, idx, model, rows, train_cached, test, holdout)
