@@ -88,14 +88,14 @@ def accident_details(
     ``(accident_id, vehicle_id)``, a key that spreads even bulk accidents;
     the result then meets the accident-level rows on ``accident_id`` through a
     salted join whose heavy keys come from the summary's head counts.
-    A ``person_no`` column on ``persons`` is carried through as the last column.
+    A ``person_no`` or ``person_copy`` column on ``persons`` is carried through last.
     """
     accident_level = (
         latest.select(*ACCIDENT_COLUMNS)
         .join(summary.select("accident_id", "person_count", "max_severity"), "accident_id", "inner")
         .join(distinct_places(places), "accident_id", "inner")
     )
-    numbered = ["person_no"] if "person_no" in persons.columns else []
+    numbered = [c for c in ("person_no", "person_copy") if c in persons.columns]
     person_vehicle = persons.select("accident_id", *PERSON_COLUMNS, *numbered).join(
         distinct_vehicles(vehicles), ["accident_id", "vehicle_id"], "inner"
     )

@@ -63,8 +63,8 @@ def vec(c: str) -> str:
 
 
 def row_key(with_copy: bool = False) -> list[str]:
-    """Columns identifying a details row: its content plus the person number."""
-    return [*DETAILS_COLUMNS, "person_no", *([COPY] if with_copy else [])]
+    """Columns identifying a details row: its content plus the person's copy number."""
+    return [*DETAILS_COLUMNS, "person_copy", *([COPY] if with_copy else [])]
 
 
 def rebalance(details: DataFrame, seed: int = 0, rate: float = KILLED_RATE) -> DataFrame:
@@ -158,7 +158,7 @@ def _spread(df: DataFrame) -> DataFrame:
 def fit_severity_model(details: DataFrame, seed: int = 0, holdout: bool = False) -> SeverityModel:
     """Rebalance, encode, index, split, and train the forest.
 
-    ``details`` must carry ``person_no`` so that every row has a stable key.
+    ``details`` must carry ``person_copy`` so that every row has a stable key.
     The training side is cached as ``features`` and ``label`` only.
     """
     if not holdout:

@@ -53,3 +53,31 @@ def number_within(
         .withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("int"))
         .drop(_PART, _LOCAL, _OFFSET)
     )
+
+
+def index_copies(df: DataFrame, name: str, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Number the copies of each distinct row 1, 2, ...: ``(row content, name)`` is then a key.
+
+    Rows equal in every column are interchangeable, so only their count
+    matters. One aggregate (partially combined before the shuffle, so even a
+    huge group of copies travels as one row per task) counts each distinct
+    row; the copies are then regenerated with their numbers. A group with
+    more than ``rows_per_task`` copies is first cut into chunks of that size,
+    which are spread over tasks before being expanded, so no task emits an
+    unbounded group.
+    """
+    cols = df.columns
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    light = counts.where(F.col("_copies") <= rows_per_task).select(
+        *cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias(name)
+    )
+    size = F.lit(rows_per_task)
+    chunks = counts.where(F.col("_copies") > rows_per_task).select(
+        *cols, "_copies", F.explode(F.sequence(F.lit(0), F.ceil(F.col("_copies") / size).cast("int") - 1)).alias("_chunk")
+    )
+    first = F.col("_chunk") * size + 1
+    last = F.least((F.col("_chunk") + 1) * size, F.col("_copies"))
+    heavy = chunks.repartition("_chunk", *cols).select(
+        *cols, F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias(name)
+    )
+    return light.unionByName(heavy)

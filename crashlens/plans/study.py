@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators import accidents as acc
 from crashlens.operators import ingest as ing
-from crashlens.operators.quality import number_persons
+from crashlens.operators.ranking import index_copies
 from crashlens.session import work_dir
 from crashlens.sources.tables import RegistryTables
 
@@ -87,17 +87,22 @@ class Study:
             "vehicles": self.vehicles,
         }
 
-    def details(self, numbered: bool = False) -> DataFrame:
-        """The person-level details table; ``numbered`` adds ``person_no`` for keyed sampling."""
-        persons = number_persons(self.persons) if numbered else self.persons
+    def details(self, keyed: bool = False) -> DataFrame:
+        """The person-level details table.
+
+        ``keyed`` adds ``person_copy``, the number of a person row among its
+        identical copies, so that every details row has a stable key for
+        repeatable sampling and splitting.
+        """
+        persons = index_copies(self.persons, "person_copy", self.rows_per_task) if keyed else self.persons
         return acc.accident_details(
             self.latest, self.summary, self.places, persons, self.vehicles, rows_per_task=self.rows_per_task
         )
 
     @cached_property
     def details_table(self) -> DataFrame:
-        """The numbered details table, written once to the work folder and scanned back."""
-        return materialize(self.spark, self.details(numbered=True), "details")
+        """The keyed details table, written once to the work folder and scanned back."""
+        return materialize(self.spark, self.details(keyed=True), "details")
 
     def register_views(self) -> dict[str, DataFrame]:
         """Expose persons, raw severity and details to SQL as temp views."""

@@ -1,7 +1,7 @@
 """The whole accident study as one job that writes every result.
 
 ``run_study`` ingests the four registry tables (writing the cleaned tables
-and the quarantine), writes the numbered details table once, then writes the
+and the quarantine), writes the keyed details table once, then writes the
 consistency checks, the equipment shares, the frequency reports and the
 severity model metrics, each as its own Parquet table under one output
 folder. Every report reads the written details table, so the joins run
@@ -55,7 +55,7 @@ def run_study(spark: SparkSession, base_dir: str, output: str, seed: int = 0) ->
     for name, df in study.valid_tables().items():
         save(name, df)
     save("quarantine", qa.quarantine_report(study.raw_tables()))
-    details = materialize(spark, study.details(numbered=True), "details", f"{output}/details")
+    details = materialize(spark, study.details(keyed=True), "details", f"{output}/details")
     written.append("details")
     for name, df in _reports(details, study).items():
         save(name, df)

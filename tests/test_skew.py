@@ -46,3 +46,18 @@ def test_number_within_is_independent_of_input_partitioning(spark):
     a = number_within(df.repartition(3), "k", ["a", "b"], "n", num_partitions=4)
     b = number_within(df.repartition(11), "k", ["a", "b"], "n", num_partitions=9)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_index_copies_keys_every_row_and_keeps_the_multiset(spark):
+    from collections import Counter
+
+    from crashlens.operators.ranking import index_copies
+
+    df = _hot_table(spark)
+    out = index_copies(df, "copy", rows_per_task=25)
+    rows = out.collect()
+    assert len(rows) == df.count()
+    assert len({tuple(r) for r in rows}) == len(rows)
+    assert Counter((r.k, r.a, r.b) for r in rows) == Counter(tuple(r) for r in df.collect())
+    for (k, a, b), n in Counter((r.k, r.a, r.b) for r in rows).items():
+        assert sorted(r.copy for r in rows if (r.k, r.a, r.b) == (k, a, b)) == list(range(1, n + 1))
