@@ -53,3 +53,17 @@ def test_prediction_rows_are_well_formed(spark, small):
     )
     assert bad.count() == 0
     assert preds.where(F.col("predicted_severity").isNull()).count() == 0
+
+
+def test_one_hot_width_is_the_largest_code(spark):
+    df = spark.createDataFrame([(0,), (1,), (3,), (3,)], "c int")
+    fitted = ml.encoder(["c"]).fit(df)
+    assert ml.encoded_widths(fitted, ["c"]) == [("c", 3)]
+    vectors = [r.c_vec.toArray().tolist() for r in fitted.transform(df).collect()]
+    assert vectors == [[1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 0.0], [0.0, 0.0, 0.0]]
+
+
+def test_label_index_ranks_by_frequency_then_text(spark):
+    df = spark.createDataFrame([(4,)] * 5 + [(1,)] * 3 + [(2,)] * 3 + [(3,)], "severity int")
+    labels = ml.label_indexer().fit(df).labelsArray[0]
+    assert list(labels) == ["4", "1", "2", "3"]

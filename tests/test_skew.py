@@ -61,3 +61,11 @@ def test_index_copies_keys_every_row_and_keeps_the_multiset(spark):
     assert Counter((r.k, r.a, r.b) for r in rows) == Counter(tuple(r) for r in df.collect())
     for (k, a, b), n in Counter((r.k, r.a, r.b) for r in rows).items():
         assert sorted(r.copy for r in rows if (r.k, r.a, r.b) == (k, a, b)) == list(range(1, n + 1))
+
+
+def test_details_join_is_the_same_when_bulk_accidents_are_salted(spark, odd):
+    from crashlens.plans.study import Study
+
+    plain = Study(spark, odd).details()
+    salted = Study(spark, odd, rows_per_task=50).details()
+    assert sorted(salted.collect()) == sorted(plain.collect())
