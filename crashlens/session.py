@@ -2,8 +2,9 @@
 
 ``recommended_conf`` lists the settings the jobs are designed for: adaptive
 execution (runtime coalescing of shuffle partitions, skew-join splitting and
-broadcast conversion of small sides measured at run time), UTC timestamps
-and Arrow transfers. ``work_dir`` returns the folder in which jobs write
+broadcast conversion of small sides measured at run time), RocksDB state for
+streams (the per-accident de-duplication state lives on local disk, not in
+the executor heap), UTC timestamps and Arrow transfers. ``work_dir`` returns the folder in which jobs write
 intermediate tables and streaming checkpoints: the cluster's
 ``spark.checkpoint.dir`` when it is set. Only a local-mode session without
 that setting gets a fresh private temporary folder, set as its checkpoint
@@ -22,10 +23,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
+    """Settings for large runs: adaptive execution, ~128 MB shuffle partitions, on-disk stream state."""
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
