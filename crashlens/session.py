@@ -41,9 +41,13 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
     }
 
 
-def build_session(master: str = "local[*]", app_name: str = "crashlens", shuffle_partitions: int = 16, **extra: str):
-    """A session with the recommended settings (for command-line runs and tests)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(
+    master: str | None = "local[*]", app_name: str = "crashlens", shuffle_partitions: int = 16, **extra: str
+) -> SparkSession:
+    """A session with the recommended settings; ``master=None`` keeps the one given by spark-submit."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for k, v in {**recommended_conf(shuffle_partitions), **extra}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
