@@ -163,3 +163,21 @@ def age_quantiles_by_severity(details: DataFrame, accuracy: int = 10_000) -> Dat
         .agg(q.alias("q"))
         .select("severity", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(["q25", "q50", "q75"])])
     )
+
+
+def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows in ascending key order (probe lookups and severity shares).
+
+    Reports are small aggregates, so the range-partitioned sort is cheap.
+    """
+    return df.orderBy(*[F.asc(k) for k in keys])
+
+
+def sort_by_count(df: DataFrame, key: str, within: str | None = None) -> DataFrame:
+    """Busiest first: ``n`` descending, ties by ascending ``key``.
+
+    With ``within`` (the severity column of a cross-tab), rows are grouped by
+    it in ascending order first.
+    """
+    order = ([F.asc(within)] if within else []) + [F.desc("n"), F.asc(key)]
+    return df.orderBy(*order)

@@ -22,23 +22,29 @@ from crashlens.session import work_dir
 
 
 def _reports(details: DataFrame, study: Study) -> dict[str, DataFrame]:
+    """Every check and report of the study, in the order a reader expects them."""
     equip = study.person_equipment
+    by_key, by_count = rep.sort_by_key, rep.sort_by_count
     return {
-        "lookup_person_count": acc.lookup_person_count(details),
-        "recount_persons": acc.recount_persons(study.raw_severity),
-        "lookup_max_severity": acc.lookup_max_severity(details),
-        "max_raw_severity": acc.max_raw_severity(study.raw_severity),
-        "severity_share_equipped": rep.severity_share(equip, equipped=True),
-        "severity_share_unequipped": rep.severity_share(equip, equipped=False),
-        "severity_share_equipped_first_slot": rep.severity_share(equip, equipped=True, slots=rep.FIRST_SLOT),
-        "severity_share_unequipped_first_slot": rep.severity_share(equip, equipped=False, slots=rep.FIRST_SLOT),
-        "count_by_month": rep.count_by(details, "month"),
-        "count_by_hour": rep.count_by(details, "hour"),
-        "severity_by_light": rep.severity_by(details, "light"),
-        "severity_by_weather": rep.severity_by(details, "weather"),
-        "severity_by_surface": rep.severity_by(details, "surface"),
-        "severity_by_gender": rep.severity_by_gender(details),
-        "count_by_age": rep.count_by_age(details),
+        "lookup_person_count": by_key(acc.lookup_person_count(details), "accident_id"),
+        "recount_persons": by_key(acc.recount_persons(study.raw_severity), "accident_id"),
+        "lookup_max_severity": by_key(acc.lookup_max_severity(details), "accident_id"),
+        "max_raw_severity": by_key(acc.max_raw_severity(study.raw_severity), "accident_id"),
+        "severity_share_equipped": by_key(rep.severity_share(equip, equipped=True), "severity"),
+        "severity_share_unequipped": by_key(rep.severity_share(equip, equipped=False), "severity"),
+        "severity_share_equipped_first_slot": by_key(
+            rep.severity_share(equip, equipped=True, slots=rep.FIRST_SLOT), "severity"
+        ),
+        "severity_share_unequipped_first_slot": by_key(
+            rep.severity_share(equip, equipped=False, slots=rep.FIRST_SLOT), "severity"
+        ),
+        "count_by_month": by_count(rep.count_by(details, "month"), "month"),
+        "count_by_hour": by_count(rep.count_by(details, "hour"), "hour"),
+        "severity_by_light": by_count(rep.severity_by(details, "light"), "light", within="max_severity"),
+        "severity_by_weather": by_count(rep.severity_by(details, "weather"), "weather", within="max_severity"),
+        "severity_by_surface": by_count(rep.severity_by(details, "surface"), "surface", within="max_severity"),
+        "severity_by_gender": by_count(rep.severity_by_gender(details), "gender", within="severity"),
+        "count_by_age": by_count(rep.count_by_age(details), "age"),
         "top_maneuvers": rep.top_values(details, "maneuver", 10),
     }
 
