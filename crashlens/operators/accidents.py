@@ -71,9 +71,23 @@ def distinct_vehicles(vehicles: DataFrame) -> DataFrame:
     return vehicles.select("accident_id", "vehicle_id", *VEHICLE_COLUMNS).distinct()
 
 
+def vehicle_person_counts(persons: DataFrame) -> DataFrame:
+    """Person rows and worst recoded severity per (accident, vehicle id) pair."""
+    return persons.groupBy("accident_id", "vehicle_id").agg(
+        F.count(F.lit(1)).alias("person_count"), F.max("severity").cast("int").alias("max_severity")
+    )
+
+
+def summary_from_vehicle_counts(pair_counts: DataFrame) -> DataFrame:
+    """The accident summary re-aggregated from per-vehicle counts (same values, fewer rows read)."""
+    return pair_counts.groupBy("accident_id").agg(
+        F.sum("person_count").cast("bigint").alias("person_count"), F.max("max_severity").cast("int").alias("max_severity")
+    )
+
+
 def accident_details(
     latest: DataFrame,
-    summary: DataFrame,
+    summary: DataFrame | None,
     places: DataFrame,
     persons: DataFrame,
     vehicles: DataFrame,
@@ -81,23 +95,36 @@ def accident_details(
 ) -> DataFrame:
     """Person-level details table.
 
-    ``latest``: latest crash versions; ``summary``: accident summary;
-    ``places`` and ``vehicles``: valid ingested rows (made distinct here);
-    ``persons``: valid persons, copies kept. Inner joins throughout, with
-    vehicle ids compared exactly. Persons first meet their vehicle on
-    ``(accident_id, vehicle_id)``, a key that spreads even bulk accidents;
-    the result then meets the accident-level rows on ``accident_id`` through a
-    salted join whose heavy keys come from the summary's head counts.
+    ``latest``: latest crash versions; ``summary``: accident summary, or
+    ``None`` to derive it here; ``places`` and ``vehicles``: valid ingested
+    rows (made distinct here); ``persons``: valid persons, copies kept. Inner
+    joins throughout, with vehicle ids compared exactly.
+
+    Persons are counted once per ``(accident_id, vehicle_id)``; those counts
+    give the summary (when not supplied) and the heavy pairs. Persons then meet
+    their vehicle through a salted join on that pair, and the accident-level
+    rows through a salted join on ``accident_id`` whose heavy keys come from
+    the head counts. Each salted side replicates only rows of which a key has
+    few (distinct vehicle and place rows), so a bulk accident or a bulk vehicle
+    is spread over many tasks at bounded cost.
     A ``person_no`` or ``person_copy`` column on ``persons`` is carried through last.
     """
+    pair_counts = vehicle_person_counts(persons)
+    if summary is None:
+        summary = summary_from_vehicle_counts(pair_counts)
     accident_level = (
         latest.select(*ACCIDENT_COLUMNS)
         .join(summary.select("accident_id", "person_count", "max_severity"), "accident_id", "inner")
         .join(distinct_places(places), "accident_id", "inner")
     )
     numbered = [c for c in ("person_no", "person_copy") if c in persons.columns]
-    person_vehicle = persons.select("accident_id", *PERSON_COLUMNS, *numbered).join(
-        distinct_vehicles(vehicles), ["accident_id", "vehicle_id"], "inner"
+    person_vehicle = salted_join(
+        persons.select("accident_id", *PERSON_COLUMNS, *numbered),
+        distinct_vehicles(vehicles),
+        ["accident_id", "vehicle_id"],
+        pair_counts.select("accident_id", "vehicle_id", "person_count"),
+        "person_count",
+        rows_per_task=rows_per_task,
     )
     joined = salted_join(
         person_vehicle,

@@ -1,4 +1,4 @@
-"""Skew-aware equi-join on one key.
+"""Skew-aware equi-join on one or more key columns.
 
 The registry holds bulk accidents: a single accident id can carry a large
 share of all person rows. A plain shuffle join sends every row of such a key
@@ -24,23 +24,25 @@ SALT = "_salt"
 BUCKETS = "_salt_buckets"
 
 
-def heavy_keys(key_counts: DataFrame, key: str, count_col: str, rows_per_task: int, max_hot_keys: int) -> DataFrame:
+def heavy_keys(
+    key_counts: DataFrame, keys: list[str], count_col: str, rows_per_task: int, max_hot_keys: int
+) -> DataFrame:
     """Keys whose row count exceeds ``rows_per_task``, with their bucket count.
 
     At most ``max_hot_keys`` rows: a global top-k, computed without a full sort.
     """
     return (
         key_counts.where(F.col(count_col) > rows_per_task)
-        .orderBy(F.desc(count_col), F.asc(key))
+        .orderBy(F.desc(count_col), *[F.asc(k) for k in keys])
         .limit(max_hot_keys)
-        .select(key, F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int").alias(BUCKETS))
+        .select(*keys, F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int").alias(BUCKETS))
     )
 
 
 def salted_join(
     many: DataFrame,
     one: DataFrame,
-    key: str,
+    key: str | list[str],
     key_counts: DataFrame,
     count_col: str,
     rows_per_task: int = 1_000_000,
@@ -48,19 +50,21 @@ def salted_join(
 ) -> DataFrame:
     """Inner join ``many`` with ``one`` on ``key``, splitting heavy keys of ``many``.
 
-    ``key_counts`` gives the number of ``many`` rows per key (it may come from
-    an aggregate the caller already has). ``one`` should have few rows per key.
+    ``key`` is a column name or a list of them. ``key_counts`` gives the
+    number of ``many`` rows per key (it may come from an aggregate the caller
+    already has). ``one`` should have few rows per key.
     """
-    hot = F.broadcast(heavy_keys(key_counts, key, count_col, rows_per_task, max_hot_keys))
+    keys = [key] if isinstance(key, str) else list(key)
+    hot = F.broadcast(heavy_keys(key_counts, keys, count_col, rows_per_task, max_hot_keys))
     row_hash = F.xxhash64(*[F.col(c) for c in many.columns])
     many_salted = (
-        many.join(hot, key, "left")
+        many.join(hot, keys, "left")
         .withColumn(SALT, F.when(F.col(BUCKETS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(BUCKETS))).cast("int"))
         .drop(BUCKETS)
     )
     one_salted = (
-        one.join(hot, key, "left")
+        one.join(hot, keys, "left")
         .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(BUCKETS), F.lit(1)) - 1)))
         .drop(BUCKETS)
     )
-    return many_salted.join(one_salted, [key, SALT], "inner").drop(SALT)
+    return many_salted.join(one_salted, [*keys, SALT], "inner").drop(SALT)

@@ -96,7 +96,7 @@ class Study:
         """
         persons = index_copies(self.persons, "person_copy", self.rows_per_task) if keyed else self.persons
         return acc.accident_details(
-            self.latest, self.summary, self.places, persons, self.vehicles, rows_per_task=self.rows_per_task
+            self.latest, None, self.places, persons, self.vehicles, rows_per_task=self.rows_per_task
         )
 
     @cached_property
