@@ -51,6 +51,11 @@ def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return qa.quarantine_report(Study(spark, base_dir).raw_tables())
 
 
+def quarantine_by_column(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected raw rows per source table and offending column, for data-quality tracking."""
+    return qa.quarantine_by_column(qa.quarantine_report(Study(spark, base_dir).raw_tables()))
+
+
 def latest_crash_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The most recently received valid version of each accident."""
     return Study(spark, base_dir).latest
