@@ -20,7 +20,9 @@ _NOT_JOBS = {
     "current_state",
     "merge_deliveries",
     "apply_deliveries",
-    "snapshot_counts",
+    "merged_tables",
+    "merged_counts",
+    "compact_deliveries",
     "upsert_delivery_job",
     "run_study",
 }

@@ -1,12 +1,13 @@
 """Delivery jobs: parse, clean and merge delivered CSV files into the accident tables.
 
 ``apply_deliveries`` is the restartable form of the merge. Its state folder
-holds numbered snapshots of the merged tables and an append-only log of the
-applied deliveries. A run applies only deliveries ordered after the last
-logged one, on top of the last logged snapshot, writes a new snapshot and
-only then appends the new deliveries to the log. A run that stops midway
-leaves an unlogged snapshot that later runs ignore, so no delivery is ever
-applied twice and none is lost.
+holds one folder per run with the cleaned rows that run delivered, and an
+append-only log of the applied deliveries. A run applies only deliveries
+ordered after the last logged one, writes its rows and only then appends
+its deliveries to the log. A run that stops midway leaves an unlogged folder
+that later runs ignore, so no delivery is ever applied twice and none is
+lost. ``merged_tables`` composes the current tables from the registry and
+the logged runs; ``compact_deliveries`` writes them out.
 """
 
 from __future__ import annotations
@@ -87,26 +88,32 @@ def _log(spark: SparkSession, state_dir: str) -> DataFrame | None:
         return None
 
 
-def _read_snapshot(spark: SparkSession, path: str) -> dl.MergedTables:
-    t = {name: spark.read.parquet(f"{path}/{name}") for name in (*MERGED_TABLES, "winners")}
-    return dl.MergedTables(t["characteristics"], t["places"], t["persons"], t["vehicles"], t["winners"])
+def _nothing(state: dl.MergedTables) -> dl.MergedTables:
+    """The same tables with no rows (the optimizer replaces them by empty relations)."""
+    none = F.lit(False)
+    return dl.MergedTables(
+        state.characteristics.where(none),
+        state.places.where(none),
+        state.persons.where(none),
+        state.vehicles.where(none),
+        state.winners.where(none),
+    )
 
 
 def apply_deliveries(spark: SparkSession, base_dir: str, lines: DataFrame, state_dir: str) -> str:
-    """Apply the deliveries in ``lines`` not yet applied; return the current snapshot folder.
+    """Apply the deliveries in ``lines`` not yet applied; return ``state_dir``.
 
     Deliveries apply in order of ``(delivered_at, delivery_id)``; any delivery
-    ordered at or before the last applied one is skipped.
+    ordered at or before the last applied one is skipped. A run writes only
+    what it delivers: for each accident it touches, that run's last delivery's
+    cleaned rows, plus the rejected lines. Its cost grows with the deliveries,
+    not with the tables. ``merged_tables`` composes the current tables.
     """
     log = _log(spark, state_dir)
     last = None
     if log is not None:
         # The log has one row per applied delivery: a handful of rows.
-        last = log.agg(
-            F.max("seq").alias("seq"),
-            F.max_by("snapshot", "seq").alias("snapshot"),
-            F.max(F.struct("delivered_at", "delivery_id")).alias("key"),
-        ).first()
+        last = log.agg(F.max("seq").alias("seq"), F.max(F.struct("delivered_at", "delivery_id")).alias("key")).first()
     pending = lines
     if last is not None:
         t, d = F.lit(last["key"]["delivered_at"]), F.lit(last["key"]["delivery_id"]).cast("bigint")
@@ -115,30 +122,77 @@ def apply_deliveries(spark: SparkSession, base_dir: str, lines: DataFrame, state
     if new_deliveries.isEmpty():
         if last is None:
             raise ValueError("no delivery to apply and no applied state")
-        return last["snapshot"]
+        return state_dir
 
-    state = current_state(Study(spark, base_dir)) if last is None else _read_snapshot(spark, last["snapshot"])
-    merged, quarantine = merge_deliveries(state, pending)
+    fresh, quarantine = merge_deliveries(_nothing(current_state(Study(spark, base_dir))), pending)
     seq = 1 if last is None else last["seq"] + 1
-    snapshot = f"{state_dir.rstrip('/')}/snapshot-{seq:06d}-{uuid.uuid4().hex[:8]}"
+    run = f"{state_dir.rstrip('/')}/runs/run-{seq:06d}-{uuid.uuid4().hex[:8]}"
     for name in MERGED_TABLES:
-        getattr(merged, name).write.parquet(f"{snapshot}/{name}")
-    merged.winners.write.parquet(f"{snapshot}/winners")
-    quarantine.write.parquet(f"{snapshot}/quarantine")
-    # Commit point: the log row makes the snapshot current.
+        getattr(fresh, name).write.parquet(f"{run}/{name}")
+    fresh.winners.write.parquet(f"{run}/winners")
+    quarantine.write.parquet(f"{run}/quarantine")
+    # Commit point: the log rows make the run part of the state.
     new_deliveries.select(
-        "delivery_id", "delivered_at", F.lit(seq).alias("seq"), F.lit(snapshot).alias("snapshot")
+        "delivery_id", "delivered_at", F.lit(seq).alias("seq"), F.lit(run).alias("run")
     ).coalesce(1).write.mode("append").parquet(f"{state_dir}/log")
-    return snapshot
+    return state_dir
+
+
+def merged_tables(spark: SparkSession, base_dir: str, state_dir: str) -> dl.MergedTables:
+    """The current tables: the registry's rows, each touched accident replaced by its last run's rows.
+
+    Runs are read only if logged, so an interrupted run is ignored. The
+    per-accident choice of the last run is an aggregate over the touched
+    accidents only; the replacement is one anti-join and one union per table.
+    """
+    base = current_state(Study(spark, base_dir))
+    log = _log(spark, state_dir)
+    if log is None:
+        return base
+    # One row per run: the number of delivery batches, not of data rows.
+    runs = sorted({(r["seq"], r["run"]) for r in log.select("seq", "run").distinct().collect()})
+
+    def across_runs(name: str) -> DataFrame:
+        parts = [spark.read.parquet(f"{path}/{name}").withColumn("_run", F.lit(seq)) for seq, path in runs]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    touched = across_runs("winners")
+    last = touched.groupBy("accident_id").agg(F.max(F.struct("_run", "delivery_id")).alias("w")).select(
+        "accident_id", F.col("w._run").alias("_run"), F.col("w.delivery_id").alias("delivery_id")
+    )
+    keys = last.select("accident_id", "_run")
 
+    def replaced(current: DataFrame, name: str) -> DataFrame:
+        kept = current.join(last.select("accident_id"), "accident_id", "left_anti")
+        fresh = across_runs(name).join(keys, ["accident_id", "_run"], "left_semi").drop("_run")
+        return kept.unionByName(fresh.select(*current.columns))
 
-def snapshot_counts(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Per-accident counts of a written snapshot, as ``upsert_delivery`` returns them."""
-    return dl.merged_counts(_read_snapshot(spark, snapshot))
+    return dl.MergedTables(
+        characteristics=replaced(base.characteristics, "characteristics"),
+        places=replaced(base.places, "places"),
+        persons=replaced(base.persons, "persons"),
+        vehicles=replaced(base.vehicles, "vehicles"),
+        winners=last.select("accident_id", "delivery_id"),
+    )
+
+
+def merged_counts(spark: SparkSession, base_dir: str, state_dir: str) -> DataFrame:
+    """Per-accident counts of the current tables, as ``upsert_delivery`` returns them."""
+    return dl.merged_counts(merged_tables(spark, base_dir, state_dir))
+
+
+def compact_deliveries(spark: SparkSession, base_dir: str, state_dir: str, output: str) -> None:
+    """Write the current merged characteristics, places, persons and vehicles tables under ``output``."""
+    merged = merged_tables(spark, base_dir, state_dir)
+    for name in MERGED_TABLES:
+        getattr(merged, name).write.mode("errorifexists").parquet(f"{output}/{name}")
 
 
 def upsert_delivery_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Apply all deliveries of a dataset folder restartably and return the merged counts."""
     state = state_dir or work_dir(spark, "deliveries")
-    snapshot = apply_deliveries(spark, base_dir, read_table(spark, base_dir, "delivery_lines"), state)
-    return snapshot_counts(spark, snapshot)
+    apply_deliveries(spark, base_dir, read_table(spark, base_dir, "delivery_lines"), state)
+    return merged_counts(spark, base_dir, state)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.operators.ingest import CHARACTERISTICS, PERSONS, clean, valid_rows
-from crashlens.plans.deliveries import apply_deliveries, snapshot_counts
+from crashlens.plans.deliveries import apply_deliveries, merged_counts
 from crashlens.session import work_dir
 from crashlens.sources.tables import table_path
 
@@ -174,7 +174,7 @@ def start_delivery_stream(
 
 
 def finish_deliveries(spark: SparkSession, base_dir: str, state_dir: str) -> str:
-    """Apply every staged delivery not yet applied (call when the input is exhausted)."""
+    """Apply every staged delivery not yet applied (call when the input is exhausted); return the state folder."""
     return apply_deliveries(spark, base_dir, _staged(spark, state_dir), state_dir)
 
 
@@ -202,4 +202,4 @@ def stream_delivery_ingest(spark: SparkSession, base_dir: str, work: str | None
     folder = work or work_dir(spark, "stream-deliveries")
     q = start_delivery_stream(spark, base_dir, table_path(base_dir, "delivery_lines"), folder)
     q.awaitTermination()
-    return snapshot_counts(spark, finish_deliveries(spark, base_dir, folder))
+    return merged_counts(spark, base_dir, finish_deliveries(spark, base_dir, folder))

@@ -13,11 +13,10 @@ def test_restartable_apply_equals_set_based_merge(spark, small, scratch):
     lines = read_table(spark, small, "delivery_lines")
     ids = sorted(r.delivery_id for r in lines.select("delivery_id").distinct().collect())
     state = f"{scratch}/state"
-    snapshot = None
     for last in ids:
         # Each run sees every delivery up to ``last``; earlier ones must be skipped.
-        snapshot = D.apply_deliveries(spark, small, lines.where(F.col("delivery_id") <= last), state)
-    assert sorted(D.snapshot_counts(spark, snapshot).collect()) == expected
+        D.apply_deliveries(spark, small, lines.where(F.col("delivery_id") <= last), state)
+    assert sorted(D.merged_counts(spark, small, state).collect()) == expected
     log = spark.read.parquet(f"{state}/log")
     assert log.count() == len(ids)
     assert log.select("delivery_id").distinct().count() == len(ids)
@@ -35,3 +34,20 @@ def test_rerun_applies_nothing_twice(spark, small, scratch):
 def test_every_merged_accident_appears_once(spark, odd):
     counts = D.upsert_delivery(spark, odd)
     assert counts.count() == counts.select("accident_id").distinct().count()
+
+
+def test_unlogged_run_is_ignored_and_compaction_writes_the_tables(spark, small, scratch):
+    lines = read_table(spark, small, "delivery_lines")
+    state = f"{scratch}/state"
+    D.apply_deliveries(spark, small, lines, state)
+    expected = sorted(D.upsert_delivery(spark, small).collect())
+    # A run folder without a log entry, as left by a run that stopped before committing.
+    stray = D.merged_tables(spark, small, state).winners.limit(5)
+    stray.withColumn("delivery_id", F.lit(999).cast("bigint")).write.parquet(f"{state}/runs/run-999999-stopped/winners")
+    assert sorted(D.merged_counts(spark, small, state).collect()) == expected
+    out = f"{scratch}/merged"
+    D.compact_deliveries(spark, small, state, out)
+    persons = spark.read.parquet(f"{out}/persons").groupBy("accident_id").count()
+    counts = {r.accident_id: r.person_count for r in expected}
+    # Persons of accidents without a valid characteristics row stay in the table but not in the counts.
+    assert all(counts[r.accident_id] == r["count"] for r in persons.collect() if r.accident_id in counts)

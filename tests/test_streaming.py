@@ -62,5 +62,5 @@ def test_delivery_stream_equals_batch_upsert(spark, small, scratch):
     for d in sorted(r.delivery_id for r in lines.select("delivery_id").distinct().collect()):
         lines.where(F.col("delivery_id") == d).write.mode("append").parquet(inbox)
         J.start_delivery_stream(spark, small, inbox, state).awaitTermination()
-    snapshot = J.finish_deliveries(spark, small, state)
-    assert sorted(D.snapshot_counts(spark, snapshot).collect()) == sorted(D.upsert_delivery(spark, small).collect())
+    state = J.finish_deliveries(spark, small, state)
+    assert sorted(D.merged_counts(spark, small, state).collect()) == sorted(D.upsert_delivery(spark, small).collect())
