@@ -82,10 +82,18 @@ def accident_split(details: DataFrame, seed: int = 0, train_fraction: float = 0.
     return details.withColumn("is_train", split_flag(seed, "accident", ["accident_id"], train_fraction))
 
 
-def encoder(columns: Sequence[str] = ENCODED_COLUMNS, handle_invalid: str = "error") -> OneHotEncoder:
-    """Codes used directly as categories; width = largest code, which encodes as all zeros."""
+def encoder(
+    columns: Sequence[str] = ENCODED_COLUMNS, handle_invalid: str = "error", drop_last: bool = True
+) -> OneHotEncoder:
+    """Codes used directly as categories.
+
+    By default the width is the largest code, which encodes as all zeros.
+    With ``handle_invalid="keep"`` and ``drop_last=False`` every fitted code
+    has its own slot and a code above the fitted largest one sets one extra
+    last slot instead of failing.
+    """
     return OneHotEncoder(
-        inputCols=list(columns), outputCols=[vec(c) for c in columns], dropLast=True, handleInvalid=handle_invalid
+        inputCols=list(columns), outputCols=[vec(c) for c in columns], dropLast=drop_last, handleInvalid=handle_invalid
     )
 
 
@@ -175,7 +183,7 @@ def fit_severity_model(details: DataFrame, seed: int = 0, holdout: bool = False)
         rows = train_rows.unionByName(test_rows)
         enc_cols = [c for c in ENCODED_COLUMNS if c != "max_severity"]
         asm_cols = [c for c in ASSEMBLED_COLUMNS if c != "max_severity"]
-        enc = encoder(enc_cols, handle_invalid="keep").fit(train_rows)
+        enc = encoder(enc_cols, handle_invalid="keep", drop_last=False).fit(train_rows)
         asm = assembler(asm_cols)
         idx = label_indexer(handle_invalid="keep").fit(train_rows)
         split = idx.transform(asm.transform(enc.transform(rows)))

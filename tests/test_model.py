@@ -67,3 +67,12 @@ def test_label_index_ranks_by_frequency_then_text(spark):
     df = spark.createDataFrame([(4,)] * 5 + [(1,)] * 3 + [(2,)] * 3 + [(3,)], "severity int")
     labels = ml.label_indexer().fit(df).labelsArray[0]
     assert list(labels) == ["4", "1", "2", "3"]
+
+
+def test_holdout_encoding_gives_unseen_codes_an_extra_slot(spark):
+    train = spark.createDataFrame([(0,), (1,), (3,)], "c int")
+    fitted = ml.encoder(["c"], handle_invalid="keep", drop_last=False).fit(train)
+    assert ml.encoded_widths(fitted, ["c"]) == [("c", 5)]
+    unseen = spark.createDataFrame([(7,), (3,)], "c int")
+    vectors = [r.c_vec.toArray().tolist() for r in fitted.transform(unseen).collect()]
+    assert vectors == [[0.0, 0.0, 0.0, 0.0, 1.0], [0.0, 0.0, 0.0, 1.0, 0.0]]
