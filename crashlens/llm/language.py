@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,7 +90,7 @@ def _trigram_counts(sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(run, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def learn_languages(labelled: DataFrame, max_documents: int = 1500, max_grams: int = 400_000, max_contexts: int = 20_000) -> LanguageModel | None:
+def learn_languages(labelled: DataFrame, max_documents: int = 1500, max_grams: int = 250_000, max_contexts: int = 12_000) -> LanguageModel | None:
     """Fit trees to ``labelled`` (key, lang, text); None if no row has both a language and a text.
 
     At most about ``max_documents`` documents per language are read, chosen by a
@@ -102,12 +103,10 @@ def learn_languages(labelled: DataFrame, max_documents: int = 1500, max_grams: i
         return None
     share = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, max_documents / n))])
     sample = rows.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).select("lang", "text")
-    counts = _trigram_counts(sample).orderBy(F.desc("n"), "lang", "gram").limit(max_grams).collect()
+    counts = _trigram_counts(sample).orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toArrow()
     languages = sorted(totals)
-    place = {lang: i for i, lang in enumerate(languages)}
-    lang = np.array([place[r[0]] for r in counts], np.int64)
-    grams, n = (np.array([r[i] for r in counts], np.int64) for i in (1, 2))
-    return _build(languages, lang, grams, n.astype(np.float64), max_contexts)
+    lang = pc.index_in(counts.column("lang"), pa.array(languages)).to_numpy().astype(np.int64)
+    return _build(languages, lang, counts.column("gram").to_numpy(), counts.column("n").to_numpy(), max_contexts)
 
 
 def _build(languages: list[str], lang: np.ndarray, grams: np.ndarray, n: np.ndarray, max_contexts: int) -> LanguageModel:
@@ -116,7 +115,7 @@ def _build(languages: list[str], lang: np.ndarray, grams: np.ndarray, n: np.ndar
     symbol[seen] = np.arange(1, len(seen) + 1)
     size, many = len(seen) + 1, len(languages)
     a, b, c, d = (symbol[grams >> s & 255].astype(np.int64) for s in (24, 16, 8, 0))
-    bits = np.full((1, size, many), 1 / 256)  # no context: shares are learned below
+    bits = np.full((1, size, many), 1 / 256, np.float32)  # no context: shares are learned below
     context = np.zeros((size, size, size), np.int32)
     for order, key in enumerate((np.zeros_like(c), c, b * size + c, (a * size + b) * size + c)):
         names, row = np.unique(key, return_inverse=True)
@@ -129,7 +128,7 @@ def _build(languages: list[str], lang: np.ndarray, grams: np.ndarray, n: np.ndar
             keep &= names % size > 0  # the start of a text has no context
         names, number = names[keep], np.cumsum(keep) - 1
         mine = keep[row]
-        cell = np.zeros((len(names), size, many))
+        cell = np.zeros((len(names), size, many), np.float32)
         np.add.at(cell, (number[row[mine]], d[mine], lang[mine]), n[mine])
         total, kinds = cell.sum(1), (cell > 0).sum(1)
         if order == 0:
@@ -139,8 +138,8 @@ def _build(languages: list[str], lang: np.ndarray, grams: np.ndarray, n: np.ndar
             shorter = (np.zeros_like(y), context[0, 0, y], context[0, z, y])[order - 1]
             above = bits[shorter]
         with np.errstate(invalid="ignore", divide="ignore"):
-            escape = np.where(total > 0, kinds / (total + kinds), 1.0)[:, None, :]
-            shares = np.where(cell > 0, cell / (total + kinds)[:, None, :], escape * above)
+            escape = np.where(total > 0, kinds / (total + kinds), 1.0).astype(np.float32)[:, None, :]
+            shares = np.where(cell > 0, cell / (total + kinds).astype(np.float32)[:, None, :], escape * above)
         if order == 0:
             bits = shares
             continue
