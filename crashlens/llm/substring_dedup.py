@@ -116,8 +116,8 @@ def _find_segments(own: DataFrame, least: int) -> DataFrame:
 
 
 def _cut(own: DataFrame, wanted: DataFrame, least: int) -> DataFrame:
-    """``wanted`` (row, start, n, anchor, crowd) with the ``data`` of each segment."""
-    lists = wanted.groupBy("row").agg(F.collect_list(F.struct("start", "n", "anchor", "crowd")).alias("segments"))
+    """``wanted`` (row, start, n, anchor) with the ``data`` of each segment."""
+    lists = wanted.groupBy("row").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("segments"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,10 +125,10 @@ def _cut(own: DataFrame, wanted: DataFrame, least: int) -> DataFrame:
             for i, row in enumerate(batch.column("row").to_pylist()):
                 text, found = texts[i].as_py(), batch.column("segments")[i].as_py()
                 data = [text[s["start"] : s["start"] + s["n"] + least - 1] for s in found]
-                yield _batch("row start anchor crowd data", [row] * len(found), *([s[k] for s in found] for k in ("start", "anchor", "crowd")), data)
+                yield _batch("row start anchor data", [row] * len(found), *([s[k] for s in found] for k in ("start", "anchor")), data)
 
     joined = own.select("row", "t").join(lists.hint("shuffle_hash"), "row")
-    return joined.mapInArrow(run, "row bigint, start bigint, anchor bigint, crowd bigint, data binary")
+    return joined.mapInArrow(run, "row bigint, start bigint, anchor bigint, data binary")
 
 
 def _sorted_shards(cut: DataFrame, least: int) -> DataFrame:
@@ -152,7 +152,7 @@ def _sorted_shards(cut: DataFrame, least: int) -> DataFrame:
         if held:
             yield search()
 
-    dealt = cut.select("row", "start", "anchor", "data").repartition("anchor").sortWithinPartitions("anchor")
+    dealt = cut.repartition("anchor").sortWithinPartitions("anchor")
     return dealt.mapInArrow(run, "row bigint, start bigint, stop bigint")
 
 
@@ -180,9 +180,12 @@ def find_repeats(own: DataFrame, least: int = 200, crowded: int = 20_000) -> Dat
     contents = contents.checkpoint()
     copied = shared.join(contents.where("copies > 1"), ["anchor", "content"], "left_semi")
     crowds = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
-    cut = _cut(own, contents.join(crowds, "anchor").select("one.*", "anchor", "crowd"), least).checkpoint()
+    edges = contents.join(crowds, "anchor").select("one.*", "anchor", "crowd")
     whole = copied.select("row", "start", (F.col("start") + F.col("n") + least - 1).alias("stop"))
-    return whole.union(_sorted_shards(cut.where(F.col("crowd") <= crowded), least)).union(_counted_strings(cut.where(F.col("crowd") > crowded), least))
+    found = whole.union(_sorted_shards(_cut(own, edges.where(F.col("crowd") <= crowded), least), least))
+    if crowds.where(F.col("crowd") > crowded).isEmpty():
+        return found
+    return found.union(_counted_strings(_cut(own, edges.where(F.col("crowd") > crowded), least), least))
 
 
 def _merge(spans: list[dict] | None) -> list[tuple[int, int]]:
