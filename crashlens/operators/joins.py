@@ -7,10 +7,8 @@ to one task. ``salted_join`` splits each heavy key of the large side into
 of the row, and replicates the matching rows of the small side once per
 bucket. Light keys keep salt 0 and are joined exactly as before.
 
-The heavy-key table is the ``max_hot_keys`` heaviest keys above the
-threshold, so its size has a fixed bound and it is safe to broadcast; any
-further heavy keys (necessarily lighter ones) go through the normal path,
-where adaptive execution's skew handling still applies. The salt is a pure
+Every key above the threshold is split. There are at most ``rows / rows_per_task``
+of them; adaptive execution broadcasts their table if its measured size allows. The salt is a pure
 function of row content, so a recomputed task after an executor loss puts
 every row in the same bucket again.
 """
@@ -24,19 +22,10 @@ SALT = "_salt"
 BUCKETS = "_salt_buckets"
 
 
-def heavy_keys(
-    key_counts: DataFrame, keys: list[str], count_col: str, rows_per_task: int, max_hot_keys: int
-) -> DataFrame:
-    """Keys whose row count exceeds ``rows_per_task``, with their bucket count.
-
-    At most ``max_hot_keys`` rows: a global top-k, computed without a full sort.
-    """
-    return (
-        key_counts.where(F.col(count_col) > rows_per_task)
-        .orderBy(F.desc(count_col), *[F.asc(k) for k in keys])
-        .limit(max_hot_keys)
-        .select(*keys, F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int").alias(BUCKETS))
-    )
+def heavy_keys(key_counts: DataFrame, keys: list[str], count_col: str, rows_per_task: int) -> DataFrame:
+    """All keys whose row count exceeds ``rows_per_task``, with their bucket count."""
+    buckets = F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int").alias(BUCKETS)
+    return key_counts.where(F.col(count_col) > rows_per_task).select(*keys, buckets)
 
 
 def salted_join(
@@ -46,7 +35,6 @@ def salted_join(
     key_counts: DataFrame,
     count_col: str,
     rows_per_task: int = 1_000_000,
-    max_hot_keys: int = 10_000,
 ) -> DataFrame:
     """Inner join ``many`` with ``one`` on ``key``, splitting heavy keys of ``many``.
 
@@ -55,7 +43,7 @@ def salted_join(
     already has). ``one`` should have few rows per key.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    hot = F.broadcast(heavy_keys(key_counts, keys, count_col, rows_per_task, max_hot_keys))
+    hot = heavy_keys(key_counts, keys, count_col, rows_per_task)
     row_hash = F.xxhash64(*[F.col(c) for c in many.columns])
     many_salted = (
         many.join(hot, keys, "left")

@@ -135,7 +135,7 @@ class SeverityModel:
     label_model: object
     forest_model: RandomForestClassificationModel
     rebalanced: DataFrame
-    train: DataFrame
+    train_rows: int
     test: DataFrame
     holdout: bool
 
@@ -158,9 +158,11 @@ class SeverityModel:
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core for the iterative forest fit; larger inputs are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    """Deal the training rows into as many partitions as the session's shuffles have.
+
+    The forest samples by partition, so it must not depend on cores or on how the input was split.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def fit_severity_model(details: DataFrame, seed: int = 0, holdout: bool = False) -> SeverityModel:
@@ -190,9 +192,13 @@ def fit_severity_model(details: DataFrame, seed: int = 0, holdout: bool = False)
     train = split.where("is_train")
     test = split.where(~F.col("is_train"))
     train_cached = _spread(train.select("features", "label")).cache()
-    model = forest(seed=seed).fit(train_cached)
+    try:
+        train_rows = train_cached.count()
+        model = forest(seed=seed).fit(train_cached)
+    finally:
+        train_cached.unpersist()
     feature_model = PipelineModel(stages=[enc, asm, idx])
-    return SeverityModel(feature_model, enc, idx, model, rows, train_cached, test, holdout)
+    return SeverityModel(feature_model, enc, idx, model, rows, train_rows, test, holdout)
 
 
 def confusion_matrix(predictions: DataFrame, truth: str = "severity", predicted: str = "predicted_severity") -> DataFrame:
@@ -239,8 +245,6 @@ def weighted_metrics(confusion: DataFrame, truth: str = "severity", predicted: s
 def model_report(fitted: SeverityModel) -> DataFrame:
     """One row: split sizes, weighted recall and precision, majority share."""
     metrics = weighted_metrics(confusion_matrix(fitted.predictions(), "label", "prediction"), "label", "prediction")
-    train_rows = fitted.train.agg(F.count(F.lit(1)).alias("train_rows"))
-    # Two one-row aggregates side by side: stack them and keep each column's only value.
-    cols = ["train_rows", "test_rows", "weighted_recall", "weighted_precision", "majority_share"]
-    stacked = train_rows.unionByName(metrics, allowMissingColumns=True)
-    return stacked.agg(*[F.max(c).alias(c) for c in cols])
+    return metrics.select(
+        F.lit(fitted.train_rows).cast("bigint").alias("train_rows"), "test_rows", "weighted_recall", "weighted_precision", "majority_share"
+    )

@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.session import checkpoint_root
+
 _PART = "_rank_part"
 _LOCAL = "_rank_local"
 _OFFSET = "_rank_offset"
@@ -41,7 +43,9 @@ def number_within(
         ranged = df.repartitionByRange(F.col(group), *order_cols)
     else:
         ranged = df.repartitionByRange(num_partitions, F.col(group), *order_cols)
-    sliced = ranged.withColumn(_PART, F.spark_partition_id())
+    # Both branches below must see the same partition numbers, so these are written down once.
+    checkpoint_root(df.sparkSession)
+    sliced = ranged.withColumn(_PART, F.spark_partition_id()).checkpoint()
     local = sliced.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_PART, group).orderBy(*order_cols))
     )

@@ -107,6 +107,19 @@ def severity_share(persons: DataFrame, equipped: bool, slots: Sequence[str] = EQ
     return counts.select("severity", (F.col("n") * F.lit(100.0) / total).alias("pct"))
 
 
+def severity_share_by_user_type(persons: DataFrame) -> DataFrame:
+    """Percent of each severity among the persons of a user type with, and without, safety equipment.
+
+    Persons with any slot above 0 are equipped, those with 0 in every slot are not; others are left out.
+    """
+    slots = [F.col(c) for c in EQUIPMENT_SLOTS]
+    equipped = F.when(F.greatest(*slots) > 0, True).when((F.greatest(*slots) == 0) & (F.least(*slots) == 0), False)
+    counts = persons.select("user_type", equipped.alias("equipped"), "severity").where(F.col("equipped").isNotNull())
+    counts = counts.groupBy("user_type", "equipped", "severity").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("user_type", "equipped"))
+    return counts.select("*", (100 * F.col("n") / total).alias("pct"))
+
+
 def equipment_totals(persons: DataFrame) -> DataFrame:
     """Sizes of the four equipment subsets, in one pass and one row."""
     return persons.agg(

@@ -18,12 +18,10 @@ _STREAMS = ("stream_ingest_persons", "stream_accidents_by_month", "stream_delive
 # Helpers that take other arguments or return intermediate forms.
 _NOT_JOBS = {
     "current_state",
-    "merge_deliveries",
-    "apply_deliveries",
+    "delivered_rows",
+    "apply_lines",
     "merged_tables",
-    "merged_counts",
-    "compact_deliveries",
-    "upsert_delivery_job",
+    "write_merged",
     "run_study",
 }
 

@@ -1,27 +1,26 @@
 """Delivery jobs: parse, clean and merge delivered CSV files into the accident tables.
 
-``apply_deliveries`` is the restartable form of the merge. Its state folder
-holds one folder per run with the cleaned rows that run delivered, and an
-append-only log of the applied deliveries. A run applies only deliveries
-ordered after the last logged one, writes its rows and only then appends
-its deliveries to the log. A run that stops midway leaves an unlogged folder
-that later runs ignore, so no delivery is ever applied twice and none is
-lost. ``merged_tables`` composes the current tables from the registry and
-the logged runs; ``compact_deliveries`` writes them out.
+``apply_lines`` is the restartable part of the merge. It cleans each delivered
+line once and keeps the result in a state folder: one dataset per file kind, one for
+rejected lines and one for the ids of the lines seen, each with a partition per run. A run
+counts only once it is in the log, so a run that stops midway is ignored
+and its lines are taken again.
+
+Which delivery prevails is decided when the tables are merged, from all lines applied so far. So a line
+counts in full whenever it arrives, even after lines of later deliveries.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import delivery as dl
 from crashlens.operators.accidents import distinct_places, distinct_vehicles
 from crashlens.plans.study import Study
-from crashlens.session import work_dir
+from crashlens.session import path_exists, work_dir
 from crashlens.sources.delivery_csv import read_positional_csv as split_lines
 from crashlens.sources.tables import read_table
 
@@ -34,9 +33,9 @@ def read_positional_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid delivered person lines, cleaned like the persons table."""
-    cleaned = dl.ingest_delivery(read_table(spark, base_dir, "delivery_lines"))
-    persons = cleaned.tables["users"]
+    """Write the delivered lines as cleaned tables with their quarantine; return the valid person lines."""
+    state = apply_lines(read_table(spark, base_dir, "delivery_lines"), work_dir(spark, "delivery-lines"))
+    persons = delivered_rows(spark, state).tables["users"]
     return persons.select(
         "line_id", "delivery_id", *[c for c in persons.columns if c not in ("line_id", "delivery_id", "delivered_at", "line_no")]
     )
@@ -60,139 +59,57 @@ def current_state(study: Study) -> dl.MergedTables:
     )
 
 
-def merge_deliveries(state: dl.MergedTables, lines: DataFrame) -> tuple[dl.MergedTables, DataFrame]:
-    """Apply all deliveries in ``lines`` to ``state``; returns the merged tables and the quarantine."""
-    cleaned = dl.ingest_delivery(lines)
-    merged = dl.upsert(state.characteristics, state.places, state.persons, state.vehicles, cleaned)
-    # Accidents touched by earlier deliveries keep that delivery unless a newer one wins.
-    earlier = state.winners.join(merged.winners.select("accident_id"), "accident_id", "left_anti")
-    winners = earlier.select("accident_id", "delivery_id").unionByName(merged.winners.select("accident_id", "delivery_id"))
-    merged.winners = winners
-    return merged, cleaned.quarantine
-
-
-def upsert_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per merged accident: its last delivery and its place, vehicle and person row counts."""
-    study = Study(spark, base_dir)
-    merged, _ = merge_deliveries(current_state(study), read_table(spark, base_dir, "delivery_lines"))
-    return dl.merged_counts(merged)
-
-
-# ---------------------------------------------------------------- restartable application
-
-
-def _log(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state_dir}/log")
-    except AnalysisException:
-        return None
-
-
-def _nothing(state: dl.MergedTables) -> dl.MergedTables:
-    """The same tables with no rows (the optimizer replaces them by empty relations)."""
-    none = F.lit(False)
-    return dl.MergedTables(
-        state.characteristics.where(none),
-        state.places.where(none),
-        state.persons.where(none),
-        state.vehicles.where(none),
-        state.winners.where(none),
-    )
-
+def apply_lines(lines: DataFrame, state_dir: str, batch: str | None = None) -> str:
+    """Clean the delivered ``lines`` not yet applied and add them to the state folder; return ``state_dir``.
 
-def apply_deliveries(spark: SparkSession, base_dir: str, lines: DataFrame, state_dir: str) -> str:
-    """Apply the deliveries in ``lines`` not yet applied; return ``state_dir``.
-
-    Deliveries apply in order of ``(delivered_at, delivery_id)``; any delivery
-    ordered at or before the last applied one is skipped. A run writes only
-    what it delivers: for each accident it touches, that run's last delivery's
-    cleaned rows, plus the rejected lines. Its cost grows with the deliveries,
-    not with the tables. ``merged_tables`` composes the current tables.
+    With a ``batch`` name, a batch already in the log is skipped as a whole;
+    without one, every line whose id was applied before is skipped.
     """
-    log = _log(spark, state_dir)
-    last = None
-    if log is not None:
-        # The log has one row per applied delivery: a handful of rows.
-        last = log.agg(F.max("seq").alias("seq"), F.max(F.struct("delivered_at", "delivery_id")).alias("key")).first()
-    pending = lines
-    if last is not None:
-        t, d = F.lit(last["key"]["delivered_at"]), F.lit(last["key"]["delivery_id"]).cast("bigint")
-        pending = lines.where((F.col("delivered_at") > t) | ((F.col("delivered_at") == t) & (F.col("delivery_id") > d)))
-    new_deliveries = pending.groupBy("delivery_id").agg(F.min("delivered_at").alias("delivered_at"))
-    if new_deliveries.isEmpty():
-        if last is None:
-            raise ValueError("no delivery to apply and no applied state")
-        return state_dir
-
-    fresh, quarantine = merge_deliveries(_nothing(current_state(Study(spark, base_dir))), pending)
-    seq = 1 if last is None else last["seq"] + 1
-    run = f"{state_dir.rstrip('/')}/runs/run-{seq:06d}-{uuid.uuid4().hex[:8]}"
-    for name in MERGED_TABLES:
-        getattr(fresh, name).write.parquet(f"{run}/{name}")
-    fresh.winners.write.parquet(f"{run}/winners")
-    quarantine.write.parquet(f"{run}/quarantine")
-    # Commit point: the log rows make the run part of the state.
-    new_deliveries.select(
-        "delivery_id", "delivered_at", F.lit(seq).alias("seq"), F.lit(run).alias("run")
-    ).coalesce(1).write.mode("append").parquet(f"{state_dir}/log")
+    spark = lines.sparkSession
+    if path_exists(spark, f"{state_dir}/log"):
+        if batch is None:
+            lines = lines.join(_applied(spark, state_dir, "seen"), "line_id", "left_anti")
+        elif not spark.read.parquet(f"{state_dir}/log").where(F.col("batch") == batch).isEmpty():
+            return state_dir
+    run = f"run-{uuid.uuid4().hex}"
+    cleaned = dl.ingest_delivery(lines)
+    parts = cleaned.tables | {"quarantine": cleaned.quarantine, "seen": lines.select("line_id")}
+    for name, rows in parts.items():
+        rows.write.parquet(f"{state_dir}/{name}/run={run}")
+    # From here on the run counts.
+    spark.createDataFrame([(batch or run, run)], "batch string, run string").coalesce(1).write.mode("append").parquet(f"{state_dir}/log")
     return state_dir
 
 
-def merged_tables(spark: SparkSession, base_dir: str, state_dir: str) -> dl.MergedTables:
-    """The current tables: the registry's rows, each touched accident replaced by its last run's rows.
+def _applied(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
+    """Dataset ``name`` of all logged runs, in one scan."""
+    runs = spark.read.parquet(f"{state_dir}/log").select("run")
+    return spark.read.parquet(f"{state_dir}/{name}").join(runs, "run", "left_semi").drop("run")
 
-    Runs are read only if logged, so an interrupted run is ignored. The
-    per-accident choice of the last run is an aggregate over the touched
-    accidents only; the replacement is one anti-join and one union per table.
-    """
-    base = current_state(Study(spark, base_dir))
-    log = _log(spark, state_dir)
-    if log is None:
-        return base
-    # One row per run: the number of delivery batches, not of data rows.
-    runs = sorted({(r["seq"], r["run"]) for r in log.select("seq", "run").distinct().collect()})
-
-    def across_runs(name: str) -> DataFrame:
-        parts = [spark.read.parquet(f"{path}/{name}").withColumn("_run", F.lit(seq)) for seq, path in runs]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    touched = across_runs("winners")
-    last = touched.groupBy("accident_id").agg(F.max(F.struct("_run", "delivery_id")).alias("w")).select(
-        "accident_id", F.col("w._run").alias("_run"), F.col("w.delivery_id").alias("delivery_id")
-    )
-    keys = last.select("accident_id", "_run")
 
-    def replaced(current: DataFrame, name: str) -> DataFrame:
-        kept = current.join(last.select("accident_id"), "accident_id", "left_anti")
-        fresh = across_runs(name).join(keys, ["accident_id", "_run"], "left_semi").drop("_run")
-        return kept.unionByName(fresh.select(*current.columns))
-
-    return dl.MergedTables(
-        characteristics=replaced(base.characteristics, "characteristics"),
-        places=replaced(base.places, "places"),
-        persons=replaced(base.persons, "persons"),
-        vehicles=replaced(base.vehicles, "vehicles"),
-        winners=last.select("accident_id", "delivery_id"),
-    )
+def delivered_rows(spark: SparkSession, state_dir: str) -> dl.CleanDelivery:
+    """The cleaned lines applied so far, by file kind, and their quarantine."""
+    return dl.CleanDelivery({kind: _applied(spark, state_dir, kind) for kind in dl.POSITIONS}, _applied(spark, state_dir, "quarantine"))
 
 
-def merged_counts(spark: SparkSession, base_dir: str, state_dir: str) -> DataFrame:
-    """Per-accident counts of the current tables, as ``upsert_delivery`` returns them."""
-    return dl.merged_counts(merged_tables(spark, base_dir, state_dir))
+def merged_tables(spark: SparkSession, base_dir: str, state_dir: str) -> dl.MergedTables:
+    """The current tables: the registry's rows, each touched accident replaced by its last delivery's."""
+    now = current_state(Study(spark, base_dir))
+    return dl.upsert(now.characteristics, now.places, now.persons, now.vehicles, delivered_rows(spark, state_dir))
 
 
-def compact_deliveries(spark: SparkSession, base_dir: str, state_dir: str, output: str) -> None:
-    """Write the current merged characteristics, places, persons and vehicles tables under ``output``."""
+def write_merged(spark: SparkSession, base_dir: str, state_dir: str, output: str) -> DataFrame:
+    """Write the current characteristics, places, persons, vehicles and winners under ``output``; return their counts per accident."""
     merged = merged_tables(spark, base_dir, state_dir)
-    for name in MERGED_TABLES:
+    for name in (*MERGED_TABLES, "winners"):
         getattr(merged, name).write.mode("errorifexists").parquet(f"{output}/{name}")
+    return dl.merged_counts(dl.MergedTables(*[spark.read.parquet(f"{output}/{name}") for name in (*MERGED_TABLES, "winners")]))
 
 
-def upsert_delivery_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Apply all deliveries of a dataset folder restartably and return the merged counts."""
-    state = state_dir or work_dir(spark, "deliveries")
-    apply_deliveries(spark, base_dir, read_table(spark, base_dir, "delivery_lines"), state)
-    return merged_counts(spark, base_dir, state)
+def upsert_delivery(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Apply all delivered lines, write the merged tables, and count each merged accident's rows.
+
+    Given the ``state_dir`` of a run that was stopped, it applies only the lines that run left.
+    """
+    state = apply_lines(read_table(spark, base_dir, "delivery_lines"), state_dir or work_dir(spark, "deliveries"))
+    return write_merged(spark, base_dir, state, work_dir(spark, "merged"))

@@ -6,34 +6,50 @@ lazy plans; callers write, show or collect them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.operators import accidents as acc
 from crashlens.operators import quality as qa
 from crashlens.operators import reports as rep
-from crashlens.plans.study import Study
+from crashlens.operators.ingest import LAYOUTS, clean
+from crashlens.plans.study import Study, materialize
+from crashlens.session import work_dir
 
 # ---------------------------------------------------------------- ingest
 
 
+def _ingested(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+    """Clean a raw table in one pass into a new work folder and scan its valid rows.
+
+    The folder is partitioned by ``valid``: the rejected rows stay there with their bad columns.
+    """
+    layout, folder = LAYOUTS[kind], work_dir(spark, f"ingest-{kind}")
+    cleaned = clean(Study(spark, base_dir).raw_tables()[kind], layout).withColumn("valid", F.size("bad_columns") == 0)
+    cleaned.write.partitionBy("valid").parquet(folder)
+    return spark.read.schema(cleaned.schema).parquet(folder).where("valid").select(*layout.output_columns)
+
+
 def ingest_characteristics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid typed characteristics rows (copies and versions kept)."""
-    return Study(spark, base_dir).characteristics
+    """Write typed characteristics and their quarantine; return the valid rows (copies and versions kept)."""
+    return _ingested(spark, base_dir, "characteristics")
 
 
 def ingest_places(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid typed road-place rows (copies kept)."""
-    return Study(spark, base_dir).places
+    """Write typed road places and their quarantine; return the valid rows (copies kept)."""
+    return _ingested(spark, base_dir, "places")
 
 
 def ingest_persons(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid typed persons with ordinal severity (copies kept)."""
-    return Study(spark, base_dir).persons
+    """Write typed persons with ordinal severity and their quarantine; return the valid rows (copies kept)."""
+    return _ingested(spark, base_dir, "persons")
 
 
 def ingest_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid typed vehicles (copies kept)."""
-    return Study(spark, base_dir).vehicles
+    """Write typed vehicles and their quarantine; return the valid rows (copies kept)."""
+    return _ingested(spark, base_dir, "vehicles")
 
 
 def person_equipment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,29 +100,29 @@ def max_severity_per_accident(spark: SparkSession, base_dir: str) -> DataFrame:
     return acc.max_severity_per_accident(Study(spark, base_dir).persons)
 
 
-def accident_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The person-level details table feeding every report and the model."""
-    return Study(spark, base_dir).details()
+def accident_details(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the person-level details table (to ``path`` or a new work folder) and return a scan of it."""
+    return materialize(spark, Study(spark, base_dir).details(), "details", path)
 
 
-def lookup_person_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Head count carried in details for the default probe accidents."""
-    return acc.lookup_person_count(Study(spark, base_dir).details())
+def lookup_person_count(spark: SparkSession, base_dir: str, ids: Sequence[int] = acc.DEFAULT_COUNT_IDS) -> DataFrame:
+    """Head count carried in details for the accidents ``ids``."""
+    return acc.lookup_person_count(Study(spark, base_dir, accidents=ids).details(), ids)
 
 
-def recount_persons(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Person rows per probe accident, counted from the persons file."""
-    return acc.recount_persons(Study(spark, base_dir).raw_severity)
+def recount_persons(spark: SparkSession, base_dir: str, ids: Sequence[int] = acc.DEFAULT_COUNT_IDS) -> DataFrame:
+    """Person rows per accident in ``ids``, counted from the persons file."""
+    return acc.recount_persons(Study(spark, base_dir, accidents=ids).raw_severity, ids)
 
 
-def lookup_max_severity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Worst recoded injury carried in details for the default probe accidents."""
-    return acc.lookup_max_severity(Study(spark, base_dir).details())
+def lookup_max_severity(spark: SparkSession, base_dir: str, ids: Sequence[int] = acc.DEFAULT_SEVERITY_IDS) -> DataFrame:
+    """Worst recoded injury carried in details for the accidents ``ids``."""
+    return acc.lookup_max_severity(Study(spark, base_dir, accidents=ids).details(), ids)
 
 
-def max_raw_severity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Largest filed severity code per probe accident."""
-    return acc.max_raw_severity(Study(spark, base_dir).raw_severity)
+def max_raw_severity(spark: SparkSession, base_dir: str, ids: Sequence[int] = acc.DEFAULT_SEVERITY_IDS) -> DataFrame:
+    """Largest filed severity code per accident in ``ids``."""
+    return acc.max_raw_severity(Study(spark, base_dir, accidents=ids).raw_severity, ids)
 
 
 def reconcile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -279,3 +295,8 @@ def crash_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which cleaned fields changed between consecutive versions of an accident."""
     return qa.crash_version_changes(Study(spark, base_dir).characteristics)
 
+
+
+def severity_share_by_user_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Severity shares of equipped and unequipped drivers, passengers and pedestrians."""
+    return rep.severity_share_by_user_type(Study(spark, base_dir).person_equipment)

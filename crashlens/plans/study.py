@@ -12,6 +12,7 @@ than from the raw tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,12 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, path: str | None
 class Study:
     """Shared building blocks for every query over one dataset folder."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, rows_per_task: int = 1_000_000):
+    def __init__(self, spark: SparkSession, base_dir: str, rows_per_task: int = 1_000_000, accidents: Sequence[int] | None = None):
+        """``accidents`` limits every table to these ids, before any other work."""
         self.spark = spark
         self.base_dir = base_dir
         self.rows_per_task = rows_per_task
-        self.raw = RegistryTables(spark, base_dir)
+        self.raw = RegistryTables(spark, base_dir, accidents)
 
     def raw_tables(self) -> dict[str, DataFrame]:
         return {
@@ -94,7 +96,8 @@ class Study:
         identical copies, so that every details row has a stable key for
         repeatable sampling and splitting.
         """
-        persons = index_copies(self.persons, "person_copy", self.rows_per_task) if keyed else self.persons
+        # Details rows do not have received_at, so persons that differ only there are copies too.
+        persons = index_copies(self.persons.drop("received_at"), "person_copy", self.rows_per_task) if keyed else self.persons
         return acc.accident_details(
             self.latest, None, self.places, persons, self.vehicles, rows_per_task=self.rows_per_task
         )

@@ -7,7 +7,10 @@ optimizer prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = ("crashes", "crash_places", "crash_vehicles", "road_users", "delivery_lines")
 
@@ -25,12 +28,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 class RegistryTables:
     """The four raw accident tables and the delivery lines of one dataset folder."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, accidents: Sequence[int] | None = None):
+        self.accidents = accidents
         self.spark = spark
         self.base_dir = base_dir
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        rows = read_table(self.spark, self.base_dir, name)
+        return rows if self.accidents is None else rows.where(F.col("accident_id").isin(list(self.accidents)))
 
     @property
     def crashes(self) -> DataFrame:
@@ -50,4 +55,4 @@ class RegistryTables:
 
     @property
     def delivery_lines(self) -> DataFrame:
-        return self.table("delivery_lines")
+        return read_table(self.spark, self.base_dir, "delivery_lines")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.operators.ingest import CHARACTERISTICS, PERSONS, clean, valid_rows
-from crashlens.plans.deliveries import apply_deliveries, merged_counts
+from crashlens.plans.deliveries import apply_lines, write_merged
 from crashlens.session import work_dir
 from crashlens.sources.tables import table_path
 
@@ -144,28 +144,16 @@ def start_monthly_accidents_stream(
 # ---------------------------------------------------------------- deliveries
 
 
-def _staged(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/staged").drop("batch")
-
-
 def start_delivery_stream(
-    spark: SparkSession,
-    base_dir: str,
-    source: str,
-    state_dir: str,
-    available_now: bool = True,
-    max_files: int | None = None,
+    spark: SparkSession, source: str, state_dir: str, available_now: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
-    """Stage arriving delivery lines and apply each delivery once it is complete."""
+    """Apply delivery lines as they arrive, in any order, each micro-batch once.
+
+    A batch costs what its own lines cost. ``crashlens.plans.deliveries.merged_tables`` gives the tables at any time.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{state_dir}/staged/batch={batch_id}")
-        staged = _staged(session, state_dir)
-        newest = staged.agg(F.max("delivered_at").alias("t")).first()["t"]
-        complete = staged.where(F.col("delivered_at") < F.lit(newest))
-        if not complete.isEmpty():
-            apply_deliveries(session, base_dir, complete, state_dir)
+        apply_lines(batch, state_dir, f"batch-{batch_id}")
 
     writer = _source(spark, source, max_files).writeStream.option(
         "checkpointLocation", f"{state_dir}/checkpoint"
@@ -173,11 +161,6 @@ def start_delivery_stream(
     return _trigger(writer, available_now).start()
 
 
-def finish_deliveries(spark: SparkSession, base_dir: str, state_dir: str) -> str:
-    """Apply every staged delivery not yet applied (call when the input is exhausted); return the state folder."""
-    return apply_deliveries(spark, base_dir, _staged(spark, state_dir), state_dir)
-
-
 # ---------------------------------------------------------------- whole runs over a dataset folder
 
 
@@ -198,8 +181,7 @@ def stream_accidents_by_month(spark: SparkSession, base_dir: str, work: str | No
 
 
 def stream_delivery_ingest(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
-    """Run the delivery stream over the dataset's delivery lines; return the merged per-accident counts."""
+    """Run the delivery stream over the dataset's lines, write the merged tables and return their counts per accident."""
     folder = work or work_dir(spark, "stream-deliveries")
-    q = start_delivery_stream(spark, base_dir, table_path(base_dir, "delivery_lines"), folder)
-    q.awaitTermination()
-    return merged_counts(spark, base_dir, finish_deliveries(spark, base_dir, folder))
+    start_delivery_stream(spark, table_path(base_dir, "delivery_lines"), folder).awaitTermination()
+    return write_merged(spark, base_dir, folder, work_dir(spark, "merged"))

@@ -1,53 +1,39 @@
-"""Applying deliveries restartably gives the set-based merge, and never applies one twice."""
+"""Applying delivered lines in any order and number of runs gives the same merged tables."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from crashlens.plans import deliveries as D
 from crashlens.sources.tables import read_table
 
 
-def test_restartable_apply_equals_set_based_merge(spark, small, scratch):
+def test_late_and_repeated_lines_count_once(spark, small, scratch):
     expected = sorted(D.upsert_delivery(spark, small).collect())
     lines = read_table(spark, small, "delivery_lines")
-    ids = sorted(r.delivery_id for r in lines.select("delivery_id").distinct().collect())
     state = f"{scratch}/state"
-    for last in ids:
-        # Each run sees every delivery up to ``last``; earlier ones must be skipped.
-        D.apply_deliveries(spark, small, lines.where(F.col("delivery_id") <= last), state)
-    assert sorted(D.merged_counts(spark, small, state).collect()) == expected
-    log = spark.read.parquet(f"{state}/log")
-    assert log.count() == len(ids)
-    assert log.select("delivery_id").distinct().count() == len(ids)
+    # Lines of all deliveries are mixed over three runs; the last run sees every line again.
+    for part in (2, 0):
+        D.apply_lines(lines.where(F.pmod(F.xxhash64("line_id"), F.lit(3)) == part), state)
+    D.apply_lines(lines, state)
+    seen = spark.read.parquet(f"{state}/seen")
+    assert seen.count() == seen.distinct().count() == lines.count()
+    assert sorted(D.write_merged(spark, small, state, f"{scratch}/merged").collect()) == expected
+    assert sorted(os.listdir(f"{scratch}/merged")) == ["characteristics", "persons", "places", "vehicles", "winners"]
 
 
-def test_rerun_applies_nothing_twice(spark, small, scratch):
+def test_a_run_that_stopped_is_ignored(spark, small, scratch):
     lines = read_table(spark, small, "delivery_lines")
     state = f"{scratch}/state"
-    first = D.apply_deliveries(spark, small, lines, state)
-    again = D.apply_deliveries(spark, small, lines, state)
-    assert first == again
-    assert spark.read.parquet(f"{state}/log").count() == lines.select("delivery_id").distinct().count()
+    D.apply_lines(lines, state)
+    before = {k: t.count() for k, t in D.delivered_rows(spark, state).tables.items()}
+    # The rows of a run without a log entry, as left by a run that stopped before its end.
+    spark.read.parquet(f"{state}/users").drop("run").limit(5).write.parquet(f"{state}/users/run=run-stopped")
+    assert {k: t.count() for k, t in D.delivered_rows(spark, state).tables.items()} == before
 
 
 def test_every_merged_accident_appears_once(spark, odd):
     counts = D.upsert_delivery(spark, odd)
     assert counts.count() == counts.select("accident_id").distinct().count()
-
-
-def test_unlogged_run_is_ignored_and_compaction_writes_the_tables(spark, small, scratch):
-    lines = read_table(spark, small, "delivery_lines")
-    state = f"{scratch}/state"
-    D.apply_deliveries(spark, small, lines, state)
-    expected = sorted(D.upsert_delivery(spark, small).collect())
-    # A run folder without a log entry, as left by a run that stopped before committing.
-    stray = D.merged_tables(spark, small, state).winners.limit(5)
-    stray.withColumn("delivery_id", F.lit(999).cast("bigint")).write.parquet(f"{state}/runs/run-999999-stopped/winners")
-    assert sorted(D.merged_counts(spark, small, state).collect()) == expected
-    out = f"{scratch}/merged"
-    D.compact_deliveries(spark, small, state, out)
-    persons = spark.read.parquet(f"{out}/persons").groupBy("accident_id").count()
-    counts = {r.accident_id: r.person_count for r in expected}
-    # Persons of accidents without a valid characteristics row stay in the table but not in the counts.
-    assert all(counts[r.accident_id] == r["count"] for r in persons.collect() if r.accident_id in counts)

@@ -40,7 +40,7 @@ def test_holdout_keeps_accidents_on_one_side(spark, small):
     rows = fitted.rebalanced
     both = rows.groupBy("accident_id").agg(F.countDistinct("is_train").alias("sides")).where("sides > 1")
     assert both.count() == 0
-    assert "max_severity_vec" not in fitted.train.columns
+    assert "max_severity_vec" not in fitted.feature_model.stages[1].getInputCols()
     report = ml.model_report(fitted).first()
     assert 0.0 <= report.weighted_recall <= 1.0
 
@@ -76,3 +76,17 @@ def test_holdout_encoding_gives_unseen_codes_an_extra_slot(spark):
     unseen = spark.createDataFrame([(7,), (3,)], "c int")
     vectors = [r.c_vec.toArray().tolist() for r in fitted.transform(unseen).collect()]
     assert vectors == [[0.0, 0.0, 0.0, 0.0, 1.0], [0.0, 0.0, 0.0, 1.0, 0.0]]
+
+
+def test_model_steps_cover_every_rebalanced_row(spark, small):
+    from crashlens.plans import modeling as M
+
+    rebalanced = {r.severity: r["rows"] for r in M.oversample_minority(spark, small).collect()}
+    assert set(rebalanced) == {1, 2, 3, 4}
+    split = {r.split: r["rows"] for r in M.train_test_split(spark, small).collect()}
+    assert sum(split.values()) == sum(rebalanced.values())
+    assert abs(split["train"] / sum(split.values()) - 0.7) < 0.03
+    widths = M.one_hot_encode(spark, small).collect()
+    assert len(widths) == 33 and all(r.width > 0 for r in widths)
+    assert M.assemble_features(spark, small).first().n_features > 1000
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

@@ -69,3 +69,14 @@ def test_details_join_is_the_same_when_bulk_accidents_are_salted(spark, odd):
     plain = Study(spark, odd).details()
     salted = Study(spark, odd, rows_per_task=50).details()
     assert sorted(salted.collect()) == sorted(plain.collect())
+
+
+def test_numbering_holds_with_many_partitions(spark, small):
+    """Every row keeps its place when the shuffle has many small partitions."""
+    from crashlens.plans.study import Study
+
+    persons = Study(spark, small).persons
+    plain = Window.partitionBy("accident_id").orderBy(*[c for c in persons.columns if c != "accident_id"])
+    expected = persons.withColumn("no", F.row_number().over(plain))
+    order = [c for c in persons.columns if c != "accident_id"]
+    assert sorted(map(str, number_within(persons, "accident_id", order, "no", 64).collect())) == sorted(map(str, expected.collect()))

@@ -55,12 +55,11 @@ def test_monthly_stream_counts_each_accident_once(spark, small, scratch):
     assert got == sorted(batch.collect())
 
 
-def test_delivery_stream_equals_batch_upsert(spark, small, scratch):
-    lines = read_table(spark, small, "delivery_lines")
-    inbox = f"{scratch}/inbox"
-    state = f"{scratch}/state"
-    for d in sorted(r.delivery_id for r in lines.select("delivery_id").distinct().collect()):
-        lines.where(F.col("delivery_id") == d).write.mode("append").parquet(inbox)
-        J.start_delivery_stream(spark, small, inbox, state).awaitTermination()
-    state = J.finish_deliveries(spark, small, state)
-    assert sorted(D.merged_counts(spark, small, state).collect()) == sorted(D.upsert_delivery(spark, small).collect())
+def test_delivery_stream_takes_mixed_files_and_restarts(spark, small, scratch):
+    parts = _drop_files(read_table(spark, small, "delivery_lines"), f"{scratch}/parts", 2, "line_id")
+    inbox, state = f"{scratch}/inbox", f"{scratch}/state"
+    for p in parts:
+        _copy_into(spark, p, inbox)
+        J.start_delivery_stream(spark, inbox, state, max_files=1).awaitTermination()
+    got = D.write_merged(spark, small, state, f"{scratch}/merged")
+    assert sorted(got.collect()) == sorted(D.upsert_delivery(spark, small).collect())
