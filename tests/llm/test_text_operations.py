@@ -183,12 +183,12 @@ def test_secrets_are_found_once_per_text(spark, docs, texts, scratch):
 
 
 def test_personal_data_in_strict_formats(spark, docs):
-    text = "é a@b.c_d@e.f 4111 1111 1111 1111, 4111111111111112 1.2.3.4.5.6.7.8 001.2.3.300 +1 (234) 567-8901. +1 2"
+    text = "é a@b.c_d@e.f 4111 1111 1111 1111, 4111111111111112, 1.2.3.4.5.6.7.8 001.2.3.300 +1 (234) 567-8901. +1 2"
     rows = docs.union(_frame(spark, [text, "1 " * 40000 + "a@" + "b." * 40000 + "c"]).selectExpr("doc_id + 10000 as doc_id", *docs.columns[1:]))
     got = {r.doc_id: r for r in find_personal_data(rows).collect()}
     assert len(got) == rows.count()
     row = got[10000]
-    assert row.spans.startswith("email:2:7,email:7:13,ip:52:59,ip:60:67,card:14:33,phone:80:97")
+    assert row.spans.startswith("email:2:7,email:7:13,ip:53:60,ip:61:68,card:14:33,phone:81:98")
     assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == (2, 2, 1, 1)
     assert got[10001].n_email == 1
     assert got[0].spans == "" and got[0].base_sha256 == _sha("")
