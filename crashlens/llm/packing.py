@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.tokens import WordEncoder
+from crashlens.llm.tokens import word_encoder
 from crashlens.session import checkpoint_root
 
 #: Texts encoded at once.
@@ -89,7 +89,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int =
     size, end = 4 * capacity, end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(description)
+        encoder = word_encoder(description)
         for whole in batches:
             for at in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(at, BATCH)

@@ -12,14 +12,15 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words kept before the memory of them starts anew; bounds the space a task takes.
-REMEMBERED = 400_000
+#: Bytes that known words may take, roughly, before the memory of them starts anew.
+REMEMBERED = 160_000_000
 
 #: Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on.
 _OTHERS = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255 and b != 173)]
@@ -48,8 +49,9 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for t, i in vocabulary.items() if t.endswith(bare["model"]["end_of_word_suffix"])]] = True
         self.known: dict[bytes, bytes] = {}
+        self.held = 0
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         """Add the ids of new words."""
         plain, stopped, rest = set(), [], []
         for word in words:
@@ -62,9 +64,11 @@ class WordEncoder:
             else:
                 rest.append(word)
         if plain:
-            order = list(plain)
-            written = b" ".join(order).decode("latin-1").translate(_WRITTEN)
-            ids = np.array(self.words.encode_batch_fast([written], add_special_tokens=False)[0].ids, "<u4")
+            order = sorted(plain, key=bytes.isascii)
+            other = sum(not w.isascii() for w in order)  # ASCII letters are written as they are
+            written = [b" ".join(order[:other]).decode("latin-1").translate(_WRITTEN), b" ".join(order[other:]).decode()]
+            found = self.words.encode_batch_fast(written, add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, "<u4") for e in found])
             cuts = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
             data = ids.tobytes()
             self.known.update((w, data[a:b]) for w, a, b in zip(order, cuts, cuts[1:]))
@@ -81,15 +85,25 @@ class WordEncoder:
             lower = pc.if_else(m, texts, lower)
         split = pc.ascii_split_whitespace(lower)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.cast(pa.binary()).to_pylist()
-        if len(self.known) > REMEMBERED or not self.known:
-            self.known = {b"": b""}
-            self._learn({b".", b","})
-        self._learn({w for w in distinct if w not in self.known})
-        ids = [self.known[w] for w in distinct]
+        distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        if self.held > REMEMBERED or not self.known:
+            self.known, self.held = {b"": b""}, 0
+            self._learn([b".", b","])
+        ids = list(map(self.known.get, distinct))
+        new = [i for i, known in enumerate(ids) if known is None]
+        self._learn([distinct[i] for i in new])
+        for i in new:
+            ids[i] = self.known[distinct[i]]
+            self.held += 120 + len(distinct[i]) + len(ids[i])
         ends = np.cumsum(np.array([0, *map(len, ids)], np.int64)) // 4
         word = words.indices.to_numpy(zero_copy_only=False)
         length = np.diff(ends)[word]
         after = np.concatenate(([0], np.cumsum(length)))
         place = np.repeat(ends[word] - after[:-1], length) + np.arange(after[-1])
         return np.frombuffer(b"".join(ids), "<u4")[place], after[split.offsets.to_numpy() - split.offsets[0].as_py()]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(description: str) -> WordEncoder:
+    """The encoder of this Python worker, kept with the words it knows from one task to the next."""
+    return WordEncoder(description)
