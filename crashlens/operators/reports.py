@@ -194,3 +194,68 @@ def sort_by_count(df: DataFrame, key: str, within: str | None = None) -> DataFra
     """
     order = ([F.asc(within)] if within else []) + [F.desc("n"), F.asc(key)]
     return df.orderBy(*order)
+
+
+def study_reports(details: DataFrame) -> DataFrame:
+    """The study's eight reports in one pass: ``report, value, severity, n`` in person rows.
+
+    ``severity`` is the accident's worst injury for light, weather and surface, the driver's own for gender, else
+    null. Gender and age count drivers only.
+    """
+
+    def line(report: str, value: Column, severity: Column | None = None) -> Column:
+        second = F.lit(None).cast("int") if severity is None else severity
+        return F.struct(F.lit(report).alias("report"), value.alias("value"), second.alias("severity"))
+
+    driver = F.col("user_type") == 1
+    lines = [
+        *[line(c, F.col(c)) for c in ("month", "hour", "maneuver")],
+        *[line(c, F.col(c), F.col("max_severity")) for c in ("light", "weather", "surface")],
+        F.when(driver, line("gender", F.col("gender"), F.col("severity"))),
+        F.when(driver, line("age", F.col("year") - F.col("birth_year"))),
+    ]
+    rows = details.select(F.explode(F.array(*lines)).alias("r")).where("r is not null")
+    return rows.groupBy("r.report", "r.value", "r.severity").agg(F.count(F.lit(1)).alias("n"))
+
+
+def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The study's reports over two states of the details table, side by side."""
+    none = F.lit(0).cast("bigint")
+    old = study_reports(before).withColumnRenamed("n", "n_before").withColumn("n_after", none)
+    new = study_reports(after).withColumnRenamed("n", "n_after").withColumn("n_before", none)
+    return old.unionByName(new).groupBy("report", "value", "severity").agg(
+        F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after")
+    )
+
+
+def severity_by_value(details: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For every value of every column, its persons by severity 1 to 4 (``n_1`` to ``n_4``)."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    rows = details.where(F.col("severity").between(1, 4)).select("severity", F.explode(pairs).alias("p"))
+    return rows.groupBy("p.column_name", "p.value").agg(
+        *[F.count(F.when(F.col("severity") == s, 1)).alias(f"n_{s}") for s in range(1, 5)]
+    )
+
+
+def severity_factors(counts: DataFrame) -> DataFrame:
+    """How strongly each column goes with severity: chi-square and Cramer's V from ``severity_by_value`` counts.
+
+    ``cramers_v`` is null where the column or the severity has a single value.
+    """
+    classes = range(1, 5)
+    totals = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("levels"), *[F.sum(f"n_{s}").alias(f"all_{s}") for s in classes])
+    persons = sum((F.col(f"all_{s}") for s in classes[1:]), F.col("all_1"))
+    here = sum((F.col(f"n_{s}") for s in classes[1:]), F.col("n_1"))
+
+    def part(s: int) -> Column:
+        expected = here * (F.col(f"all_{s}") / persons)
+        return F.when(F.col(f"all_{s}") > 0, F.pow(F.col(f"n_{s}") - expected, 2) / expected).otherwise(0.0)
+
+    present = sum((F.when(F.col(f"all_{s}") > 0, 1).otherwise(0) for s in classes[1:]), F.when(F.col("all_1") > 0, 1).otherwise(0))
+    smaller = F.least("levels", present.cast("bigint"))
+    cells = counts.join(totals, "column_name").select(
+        "column_name", "levels", persons.alias("persons"), smaller.alias("k"), sum((part(s) for s in classes[1:]), part(1)).alias("x")
+    )
+    sums = cells.groupBy("column_name", "levels", "persons", "k").agg(F.sum("x").alias("chi_square"))
+    v = F.when(F.col("k") > 1, F.least(F.lit(1.0), F.sqrt(F.col("chi_square") / (F.col("persons") * (F.col("k") - 1)))))
+    return sums.select("column_name", "levels", "chi_square", v.alias("cramers_v"))

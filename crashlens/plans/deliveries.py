@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import delivery as dl
-from crashlens.operators.accidents import distinct_places, distinct_vehicles
-from crashlens.plans.study import Study
+from crashlens.operators.accidents import accident_details, distinct_places, distinct_vehicles
+from crashlens.operators.quality import late_records_by_delivery as lateness
+from crashlens.operators.reports import compare_reports
+from crashlens.plans.study import Study, materialize
 from crashlens.session import path_exists, work_dir
 from crashlens.sources.delivery_csv import read_positional_csv as split_lines
 from crashlens.sources.tables import read_table
@@ -113,3 +115,16 @@ def upsert_delivery(spark: SparkSession, base_dir: str, state_dir: str | None =
     """
     state = apply_lines(read_table(spark, base_dir, "delivery_lines"), state_dir or work_dir(spark, "deliveries"))
     return write_merged(spark, base_dir, state, work_dir(spark, "merged"))
+
+
+def late_records_by_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late each delivery's accidents arrive."""
+    return lateness(dl.ingest_delivery(read_table(spark, base_dir, "delivery_lines")).tables["characteristics"])
+
+
+def reports_after_deliveries(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Merge all deliveries, write the details table of the merged state, and compare the study's reports with those before."""
+    state = apply_lines(read_table(spark, base_dir, "delivery_lines"), work_dir(spark, "deliveries"))
+    now = merged_tables(spark, base_dir, state)
+    after = accident_details(now.characteristics, None, now.places, now.persons, now.vehicles)
+    return compare_reports(Study(spark, base_dir).details(), materialize(spark, after, "merged-details", path))

@@ -15,6 +15,8 @@ from crashlens.operators import accidents as acc
 from crashlens.operators import quality as qa
 from crashlens.operators import reports as rep
 from crashlens.operators.ingest import LAYOUTS, clean
+from crashlens.operators.matching import match_persons_to_vehicles as match_vehicles
+from crashlens.operators.model import ENCODED_COLUMNS
 from crashlens.plans.study import Study, materialize
 from crashlens.session import work_dir
 
@@ -296,7 +298,19 @@ def crash_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return qa.crash_version_changes(Study(spark, base_dir).characteristics)
 
 
-
 def severity_share_by_user_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Severity shares of equipped and unequipped drivers, passengers and pedestrians."""
     return rep.severity_share_by_user_type(Study(spark, base_dir).person_equipment)
+
+
+def severity_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly each recorded attribute goes with a person's severity."""
+    columns = [c for c in ENCODED_COLUMNS if c != "max_severity"]
+    counts = rep.severity_by_value(Study(spark, base_dir).details(), columns)
+    return rep.severity_factors(materialize(spark, counts, "severity-by-value"))
+
+
+def match_persons_to_vehicles(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the persons with repaired vehicle references (to ``path`` or a new work folder) and return a scan of them."""
+    s = Study(spark, base_dir)
+    return materialize(spark, match_vehicles(s.persons, s.vehicles), "matched-persons", path)
