@@ -28,10 +28,15 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for job ``name``."""
+    return with_shared_tables(_read(name))
+
+
+def with_shared_tables(statement: str) -> str:
+    """``statement`` preceded by the shared definitions."""
     shared = ",\n".join(
         "\n".join(line for line in _read(part).splitlines() if not line.startswith("--")).strip() for part in _SHARED
     )
-    body = _read(name).strip()
+    body = statement.strip()
     if body[:5].upper() == "WITH ":
         return f"WITH {shared},\n{body[5:]}"
     return f"WITH {shared}\n{body}"

@@ -60,6 +60,7 @@ def run_study(spark: SparkSession, base_dir: str, output: str, seed: int = 0) ->
 
     for name, df in study.valid_tables().items():
         save(name, df)
+        setattr(study, name, spark.read.parquet(f"{output}/{name}"))  # the rest of the study reads what is written
     save("quarantine", qa.quarantine_report(study.raw_tables()))
     details = materialize(spark, study.details(keyed=True), "details", f"{output}/details")
     written.append("details")

@@ -101,8 +101,8 @@ def read_stream_person_quarantine(spark: SparkSession, output: str) -> DataFrame
 def counting_records(characteristics: DataFrame, max_delay_days: int = 365) -> DataFrame:
     """Valid characteristics rows received at most ``max_delay_days`` after 00:00 UTC of the accident date."""
     day = F.try_make_timestamp(F.col("year"), F.col("month"), F.col("day"), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    delay = F.unix_seconds(F.col("received_at")) - F.unix_seconds(day)
-    return characteristics.where(day.isNotNull() & (delay <= F.lit(max_delay_days * DAY_SECONDS)))
+    delay = F.unix_micros(F.col("received_at")) - F.unix_micros(day)
+    return characteristics.where(day.isNotNull() & (delay <= F.lit(max_delay_days * DAY_SECONDS * 1_000_000)))
 
 
 def monthly_distinct_accidents(records: DataFrame) -> DataFrame:
