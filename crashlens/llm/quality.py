@@ -1,10 +1,10 @@
 """Quality rules for documents: text measures, fixed limits and a learned decision list.
 
-The list is learned by sequential covering. Labelled documents are summed into
-cells of binned measures; a rule grows one threshold at a time where it gains
-most on one part of them, is pruned on the other part, and then takes the bad documents it
-covers out of the cells. The result is an ordered list of readable conditions,
-applied as one Spark conditional expression.
+The list is learned by sequential covering. A rule grows one threshold at a time where
+it gains most on one part of the labelled documents, is pruned on the other part, and
+then takes the documents it covers out. Every step sums the documents between the
+thresholds in Spark, so only those sums reach the driver. The result is an ordered list of
+readable conditions, applied as one Spark conditional expression.
 """
 
 from __future__ import annotations
@@ -73,8 +73,10 @@ class Condition:
     limit: float
     step: int
 
-    def holds(self, cell: dict) -> bool:
-        return (cell[self.measure] >= self.step) == self.above
+    def holds(self) -> Column:
+        """For a table that has the number of limits reached in place of each measure."""
+        reached = F.col(self.measure) >= self.step
+        return reached if self.above else ~reached
 
     def column(self) -> Column:
         value = F.expr(MEASURES[self.measure])
@@ -84,73 +86,100 @@ class Condition:
 Rule = tuple[Condition, ...]
 
 
-def _weight(cells: list[dict], rule: Rule, part: str) -> tuple[int, int]:
-    covered = [c for c in cells if c["part"] == part and all(x.holds(c) for x in rule)]
-    return sum(c["bad"] for c in covered), sum(c["good"] for c in covered)
+#: Bad and good documents.
+Weight = tuple[int, int]
 
 
-def _grow(cells: list[dict], limits: dict[str, list[float]], longest: int) -> Rule:
-    """Add the condition with the largest information gain until no good document is covered."""
-    rule: Rule = ()
-    bad, good = _weight(cells, rule, "grow")
-    inside = [c for c in cells if c["part"] == "grow"]
-    while bad and good and len(rule) < longest:
-        best = (0.0, None, 0, 0)
+def _sums(rows: DataFrame, rule: Rule) -> dict[tuple[str, str], dict[int, Weight]]:
+    """Weights of the documents that ``rule`` covers, by part and measure, then by the number of limits reached."""
+    for condition in rule:
+        rows = rows.where(condition.holds())
+    places = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("step")) for m in MEASURES]))
+    sums = rows.select("part", "bad", places.alias("at")).groupBy("part", "at.measure", "at.step").agg(F.sum("bad"), F.sum(1 - F.col("bad")))
+    found: dict[tuple[str, str], dict[int, Weight]] = {(p, m): {} for p in ("grow", "prune") for m in MEASURES}
+    for part, measure, step, bad, good in sums.collect():
+        found[part, measure][step] = bad, good
+    return found
+
+
+def _weight(steps: dict[int, Weight], condition: Condition | None = None) -> Weight:
+    held = [w for step, w in steps.items() if condition is None or (step >= condition.step) == condition.above]
+    return sum(bad for bad, _ in held), sum(good for _, good in held)
+
+
+def _grow(rows: DataFrame, limits: dict[str, list[float]], longest: int) -> list[tuple[Condition, Weight]]:
+    """Add the condition with the largest information gain until no good document is covered.
+
+    Each condition comes with what the rule up to it covers on the pruning part.
+    """
+    grown: list[tuple[Condition, Weight]] = []
+    good = 1
+    while good and len(grown) < longest:
+        sums = _sums(rows, tuple(c for c, _ in grown))
+        bad, good = _weight(sums["grow", next(iter(MEASURES))])
+        if not bad or not good:
+            break
+        best, chosen, left = 0.0, None, good
         for name, steps in limits.items():
-            for i, limit in enumerate(steps, 1):
-                for above in (True, False):
-                    condition = Condition(name, above, limit, i)
-                    held = [c for c in inside if condition.holds(c)]
-                    p, n = sum(c["bad"] for c in held), sum(c["good"] for c in held)
-                    gain = p * (math.log2(p / (p + n)) - math.log2(bad / (bad + good))) if p else 0.0
-                    if gain > best[0]:
-                        best = (gain, condition, p, n)
-        if best[1] is None:
+            for condition in (Condition(name, above, limit, i) for i, limit in enumerate(steps, 1) for above in (True, False)):
+                p, n = _weight(sums["grow", name], condition)
+                gain = p * (math.log2(p / (p + n)) - math.log2(bad / (bad + good))) if p else 0.0
+                if gain > best:
+                    best, chosen, left = gain, condition, n
+        if chosen is None:
             break
-        rule, bad, good = (*rule, best[1]), best[2], best[3]
-        inside = [c for c in inside if best[1].holds(c)]
-    return rule
+        grown.append((chosen, _weight(sums["prune", chosen.measure], chosen)))
+        good = left
+    return grown
 
 
-def _prune(cells: list[dict], rule: Rule) -> Rule:
-    """Drop last conditions while that does not lower the balance of bad over good on the other part."""
+def _prune(grown: list[tuple[Condition, Weight]]) -> tuple[Rule, Weight]:
+    """Drop last conditions while that does not lower the balance of bad over good on the pruning part."""
 
-    def worth(r: Rule) -> float:
-        bad, good = _weight(cells, r, "prune")
+    def worth(weight: Weight) -> float:
+        bad, good = weight
         return (bad - good) / (bad + good) if bad + good else -1.0
 
-    while len(rule) > 1 and worth(rule[:-1]) >= worth(rule):
-        rule = rule[:-1]
-    return rule
+    while len(grown) > 1 and worth(grown[-2][1]) >= worth(grown[-1][1]):
+        grown = grown[:-1]
+    return tuple(c for c, _ in grown), grown[-1][1] if grown else (0, 0)
+
+
+def find_limits(rows: DataFrame, bins: int) -> dict[str, list[float]]:
+    """Per measure, the values that split the bad and the good documents of ``rows`` evenly; none without both kinds.
+
+    Many measures are zero for most documents, so the values above zero are also split by themselves, from the least on.
+    """
+    shares = [i / bins for i in range(bins)]
+    above = lambda m: F.percentile_approx(F.when(F.col(m) > 0, F.col(m)), shares, 1000)
+    split = [F.concat(F.percentile_approx(m, shares[1:], 1000), F.coalesce(above(m), F.array().cast("array<double>"))).alias(m) for m in MEASURES]
+    found = rows.groupBy("quality").agg(*split).collect()
+    return {m: sorted({x for r in found for x in r[m]}) for m in MEASURES} if len(found) > 1 else {}
 
 
 def learn_rules(measured: DataFrame, labels: DataFrame, bins: int = 8, longest: int = 3, precision: float = 0.95, most: int = 12) -> list[Rule]:
     """An ordered list of rules that reject bad documents (label ``quality`` 0).
 
-    All labelled documents count, summed into at most ``bins`` to the power of six cells. A rule is
-    kept only if at least ``precision`` of what it covers on the pruning part is bad.
-    Without labels of both kinds there are no rules.
+    All labelled documents count. A rule is kept only if at least ``precision`` of what it
+    covers on the pruning part is bad. Without labels of both kinds there are no rules.
     """
     known = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
-    rows = measured.join(known, "doc_id").select("doc_id", "quality", *[F.expr(e).cast("double").alias(m) for m, e in MEASURES.items()])
-    shares = [i / bins for i in range(1, bins)]
-    # Every other one of the limits that split the bad and the good documents evenly.
-    found = rows.groupBy("quality").agg(*[F.percentile_approx(m, shares, 1000).alias(m) for m in MEASURES]).collect()
-    if len(found) < 2:
+    rows = measured.join(known, "doc_id").select("doc_id", "quality", *[F.expr(e).cast("double").alias(m) for m, e in MEASURES.items()]).checkpoint()
+    limits = find_limits(rows, bins)
+    if not limits:
         return []
-    limits = {m: sorted({x for r in found for x in r[m]})[:: 2] for m in MEASURES}
-    step = {m: sum((F.when(F.col(m) >= x, 1).otherwise(0) for x in limits[m]), F.lit(0)).alias(m) for m in MEASURES}
+    reached = [sum((F.when(F.col(m) >= x, 1).otherwise(0) for x in limits[m]), F.lit(0)).alias(m) for m in MEASURES]
     part = F.when(F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0, "prune").otherwise("grow").alias("part")
-    binned = rows.select(part, (F.col("quality") == 0).cast("int").alias("bad"), *step.values())
-    sums = binned.groupBy("part", *MEASURES).agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good"))
-    cells, rules = [r.asDict() for r in sums.collect()], []
+    left, rules = rows.select(part, (F.col("quality") == 0).cast("int").alias("bad"), *reached).checkpoint(), []
     while len(rules) < most:
-        rule = _prune(cells, _grow(cells, limits, longest))
-        bad, good = _weight(cells, rule, "prune")
+        rule, (bad, good) = _prune(_grow(left, limits, longest))
         if not rule or not bad or bad < precision * (bad + good):
             break
         rules.append(rule)
-        cells = [c for c in cells if not all(x.holds(c) for x in rule)]
+        covered = F.lit(True)
+        for condition in rule:
+            covered = covered & condition.holds()
+        left = left.where(~covered)
     return rules
 
 

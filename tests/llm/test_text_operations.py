@@ -21,7 +21,7 @@ from crashlens.llm.language import keep_known_languages, predict_languages
 from crashlens.llm.licenses import scan_licenses
 from crashlens.llm.packing import pack_documents, plan_sequences
 from crashlens.llm.personal_data import find_personal_data
-from crashlens.llm.quality import judge_quality
+from crashlens.llm.quality import judge_quality, learn_rules, rejected
 from crashlens.llm.secrets import find_secrets, mask_secrets
 from crashlens.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from crashlens.llm.substring_dedup import remove_repeats
@@ -212,6 +212,15 @@ def test_quality_counts_and_learned_rules(spark, docs, texts):
     assert judge_quality(_empty(docs), labels.limit(0)).count() == 0
 
 
+def test_quality_rules_use_measures_that_are_mostly_zero(spark):
+    columns = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_capitals long"
+    few_symbols = lambda i: i >= 600 and i % 10 == 0
+    measured = spark.createDataFrame([(i, 50, 250, int(few_symbols(i)), 0, 0, 5, 5) for i in range(1200)], columns)
+    labels = spark.createDataFrame([(i, int(i < 600)) for i in range(1200)], "doc_id long, quality int")
+    found = measured.where(rejected(learn_rules(measured, labels)).isNotNull()).collect()
+    assert {r.doc_id for r in found} == {i for i in range(1200) if few_symbols(i)}
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow")]
     urls = {
