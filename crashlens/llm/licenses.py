@@ -1,14 +1,16 @@
 """Licences of files: similarity to known notices, then inheritance from the nearest directory.
 
-Every line of a file is compared with notice templates by the cosine of their
-TF-IDF vectors. Word frequencies come from all files; words that no template
-has weigh as much as the rarest word could. A file without a notice of its own takes
+Notice templates are compared with every stretch of as many words in a file, by the
+cosine of their TF-IDF vectors. A word weighs by the share of all files that have it, and words
+in fewer than one of ``RARE`` files weigh alike, so a score depends neither on the number
+of files nor on the words around a notice. A file without a notice of its own takes
 the licence found in a licence file of its directory, or of the nearest one above it.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -19,80 +21,117 @@ from pyspark.sql import functions as F
 from crashlens.llm.decontamination import words_of
 from crashlens.llm.textmap import add_text_columns
 
-#: Notices by SPDX identifier.
+#: Notices by SPDX identifier. A stretch without all the words in braces is about another licence.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
-    "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "Apache-2.0": ["Licensed under the {Apache} License, Version {2}.0"],
+    "BSD-3-Clause": ["{Redistribution} and use in {source} and {binary} forms, with or without modification, are permitted"],
+    "CC-BY-4.0": ["Licensed under {CC BY 4}.0", "This work is licensed under a Creative {Commons Attribution 4}.0 International License"],
+    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4}.0", "This work is licensed under a Creative {Commons Attribution-NonCommercial 4}.0 International License"],
+    "GPL-2.0": ["This work is licensed under the GNU {General Public} License, version {2}"],
+    "GPL-3.0": ["This work is licensed under the GNU {General Public} License, version {3}"],
+    "MIT": [
+        "Released under the {MIT License}", "Licensed under the {MIT License}",
+        "{Permission} is hereby {granted}, free of {charge}, to any person obtaining a copy of this software",
+    ],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2}.0"],
 }
 #: Files whose licence holds for their whole directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\..*)?$"
 
 
+#: Words in a smaller share of the files than one in so many weigh alike.
+RARE = 1000
+#: Different words that a task counts before it passes the counts on.
+MOST_WORDS = 200_000
+
+
 class Notices:
-    """TF-IDF vectors of the templates; ``best`` finds the one closest to any line of a text."""
-
-    def __init__(self, templates: dict[str, list[str]], frequency: dict[bytes, int], files: int) -> None:
-        self.rarest = math.log(files + 1) + 1
-        counts = [(name, Counter(words_of(t.encode()))) for name in sorted(templates) for t in templates[name]]
-        self.weight = {w: math.log((files + 1) / (frequency.get(w, 0) + 1)) + 1 for _, c in counts for w in c}
-        self.names, self.entries = [name for name, _ in counts], defaultdict(list)
-        for i, (_, c) in enumerate(counts):
-            norm = math.sqrt(sum((n * self.weight[w]) ** 2 for w, n in c.items()))
-            for w, n in c.items():
-                self.entries[w].append((i, n * self.weight[w] / norm))
+    """TF-IDF vectors of the templates; ``best`` finds the one closest to any stretch of a text."""
+
+    def __init__(self, templates: dict[str, list[str]], shares: dict[bytes, float]) -> None:
+        self.shares, self.templates = shares, []
+        for name, text in ((name, t) for name in sorted(templates) for t in templates[name]):
+            counts = Counter(words_of(text.encode()))
+            naming = {w for part in re.findall(r"{(.*?)}", text) for w in words_of(part.encode())}
+            norm = math.sqrt(sum((n * self.weight(w)) ** 2 for w, n in counts.items()))
+            self.templates.append((name, counts.total(), naming or set(counts), {w: n * self.weight(w) / norm for w, n in counts.items()}))
+        self.naming = set().union(*(t[2] for t in self.templates))
+
+    def weight(self, word: bytes) -> float:
+        return 1 - math.log(self.shares.get(word, 1 / RARE))
 
     def best(self, text: bytes) -> tuple[float, str | None]:
         """The highest cosine and its licence; the first by name of equal ones."""
         found: tuple[float, str | None] = (0.0, None)
-        for line in text.split(b"\n"):
-            words = words_of(line)
-            if len(self.entries.keys() & words) < 2:
-                continue
-            counts, dots = Counter(words), defaultdict(float)
-            norm = math.sqrt(sum((n * self.weight.get(w, self.rarest)) ** 2 for w, n in counts.items()))
-            for w in self.entries.keys() & counts.keys():
-                for i, x in self.entries[w]:
-                    dots[i] += counts[w] * self.weight[w] * x / norm
-            i = max(sorted(dots), key=dots.__getitem__)
-            if dots[i] > found[0] + 1e-12:
-                found = dots[i], self.names[i]
+        words = words_of(text)
+        present = self.naming.intersection(words)
+        near = [t for t in self.templates if t[2] <= present]
+        if not near:
+            return found
+        places = defaultdict(list)
+        for i, w in enumerate(words):
+            if w in present:
+                places[w].append(i)
+        for name, length, naming, vector in near:
+            score = self._closest(words, min((places[w] for w in naming), key=len), length, naming, vector)
+            if score > found[0] + 1e-12:
+                found = score, name
         return found
 
-
-def _frequencies(files: DataFrame, vocabulary: set[bytes]) -> tuple[dict[bytes, int], int]:
-    """In how many files each template word occurs, and the number of files."""
+    def _closest(self, words: list[bytes], places: list[int], length: int, naming: set[bytes], vector: dict[bytes, float]) -> float:
+        """The highest cosine of a stretch of ``length`` words around one of ``places``."""
+        best, after, last = 0.0, 0, max(0, len(words) - length)
+        for place in places:
+            for start in range(max(after, place - length + 1), min(place, last) + 1):
+                stretch = words[start : start + length]
+                if naming.issubset(stretch):
+                    sizes = {w: n * self.weight(w) for w, n in Counter(stretch).items()}
+                    dot = sum(x * vector[w] for w, x in sizes.items() if w in vector)
+                    best = max(best, dot / math.sqrt(sum(x * x for x in sizes.values())))
+                    if best > 1 - 1e-9:
+                        return 1.0
+            after = min(place, last) + 1
+        return best
+
+
+def _shares(files: DataFrame) -> dict[bytes, float]:
+    """The share of the files that have a word, for every word in more than one of ``RARE`` files.
+
+    The words of all files are counted in Spark. A file adds to as many shares as it has
+    words, so the number returned does not grow with the number of files.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, n = Counter(), 0
+        counts: Counter = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
         for batch in batches:
             for text in batch.column(0).cast(pa.binary()).to_pylist():
-                counts.update(vocabulary.intersection(words_of(text)))
-                n += 1
-        yield pa.RecordBatch.from_arrays([pa.array([b"", *counts], pa.binary()), pa.array([n, *counts.values()], pa.int64())], names=["word", "n"])
+                counts.update(set(words_of(text)))
+                if len(counts) > MOST_WORDS:
+                    yield counted()
+                    counts.clear()
+        yield counted()
 
-    sums = files.select("text").mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n")).collect()
-    found = {bytes(w): n for w, n in sums}
-    return found, found.pop(b"", 0)
+    n = files.count()
+    sums = files.select("text").mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return {bytes(w): k / n for w, k in sums.where(F.col("n") * RARE > n).collect()}
 
 
 def scan_licenses(files: DataFrame, templates: dict[str, list[str]] = NOTICES, least: float = 0.7) -> DataFrame:
-    """One row per file (path, text): path, ``license``, ``score`` of its own best line, and ``origin``.
+    """One row per file (path, text): path, ``license``, ``score`` of its own best stretch, and ``origin``.
 
-    ``origin`` is ``own`` if a line reaches a cosine of ``least``, else the directory that the licence comes from,
+    ``origin`` is ``own`` if a stretch reaches a cosine of ``least``, else the directory that the licence comes from,
     else null with a null licence. Of several licence files in a directory the one with the highest
     score counts, then the first licence by name. Null texts are empty; files with a null path inherit
     nothing; repeated rows have a row each; other columns are ignored.
     """
-    words, n = _frequencies(files, {w for ts in templates.values() for t in ts for w in words_of(t.encode())})
+    shares = files.sparkSession.sparkContext.broadcast(_shares(files))
 
     def prepare():
-        notices = Notices(templates, words, n)
+        notices = Notices(templates, shares.value)
 
         def work(texts: list) -> list:
             best = [notices.best(t or b"") for t in texts]

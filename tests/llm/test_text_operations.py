@@ -246,3 +246,15 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         "a/e.py": ("MIT", ""), "a/b/own.py": ("GPL-3.0", "own"), None: (None, None),
     }
     assert scan_licenses(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("others", [0, 3000])
+def test_licence_scores_depend_on_neither_corpus_size_nor_neighbours(spark, others):
+    notices = {
+        "Example is released under the MIT License.": "MIT", "This project is licensed under the MIT License": "MIT",
+        "Docs: Licensed under the Apache License, Version 2.0": "Apache-2.0", "Released under the Foo License": None,
+    }
+    rows = [(t, t) for t in notices] + [(f"other{i}", f"{SENTENCE} unlike{i}") for i in range(others)]
+    found = scan_licenses(spark.createDataFrame(rows, "path string, text string")).where("path not like 'other%'").collect()
+    assert {r.path: r.license for r in found} == notices
+    assert all(r.score == (1 if r.license else 0) for r in found)
