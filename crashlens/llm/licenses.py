@@ -21,20 +21,55 @@ from pyspark.sql import functions as F
 from crashlens.llm.decontamination import words_of
 from crashlens.llm.textmap import add_text_columns
 
-#: Notices by SPDX identifier. A stretch without all the words in braces is about another licence.
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _gnu(name: str, version: str, date: str) -> list[str]:
+    """The title of the licence's text and the notices that refer to it."""
+    return [
+        f"GNU {{{name} Public}} License Version {{{version}}}, {date}",
+        f"This work is licensed under the GNU {{{name} Public}} License, version {{{version}}}",
+        f"GNU {{{name} Public}} License as published by the Free Software Foundation; either version {{{version}}} of the License",
+    ]
+
+
+#: Notices, titles and opening words by SPDX identifier. A stretch without all the words in braces is about another licence.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the {Apache} License, Version {2}.0"],
-    "BSD-3-Clause": ["{Redistribution} and use in {source} and {binary} forms, with or without modification, are permitted"],
-    "CC-BY-4.0": ["Licensed under {CC BY 4}.0", "This work is licensed under a Creative {Commons Attribution 4}.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4}.0", "This work is licensed under a Creative {Commons Attribution-NonCommercial 4}.0 International License"],
-    "GPL-2.0": ["This work is licensed under the GNU {General Public} License, version {2}"],
-    "GPL-3.0": ["This work is licensed under the GNU {General Public} License, version {3}"],
+    "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007"),
+    "Apache-2.0": ["Licensed under the {Apache} License, Version {2}.0", "{Apache} License Version {2}.0, January 2004"],
+    "BSD-2-Clause": ["in the documentation and/or other materials provided with the {distribution}. THIS {SOFTWARE IS PROVIDED} BY THE"],
+    "BSD-3-Clause": [
+        "{Redistribution} and use in {source} and {binary} forms, with or without modification, are permitted",
+        "nor the {names} of its contributors may be used to {endorse} or promote {products} derived from this software",
+    ],
+    "CC0-1.0": ["{CC0 1}.0 Universal", "Creative Commons Legal Code {CC0 1}.0 Universal"],
+    "GFDL-1.2": ["GNU {Free Documentation} License Version {1.2}, November 2002"],
+    "GFDL-1.3": ["GNU {Free Documentation} License Version {1.3}, 3 November 2008"],
+    "GPL-1.0": _gnu("General", "1", "February 1989"),
+    "GPL-2.0": _gnu("General", "2", "June 1991"),
+    "GPL-3.0": _gnu("General", "3", "29 June 2007"),
+    "ISC": ["{Permission} to use, copy, modify, and/or {distribute} this software for any purpose with or without {fee} is hereby granted"],
+    "LGPL-2.0": _gnu("Library General", "2", "June 1991"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General", "3", "29 June 2007"),
     "MIT": [
-        "Released under the {MIT License}", "Licensed under the {MIT License}",
+        "Released under the {MIT License}", "Licensed under the {MIT License}", "{MIT License} Copyright (c)",
         "{Permission} is hereby {granted}, free of {charge}, to any person obtaining a copy of this software",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2}.0"],
+    "MPL-1.1": ["{Mozilla} Public License Version {1.1} 1. Definitions", "The contents of this file are subject to the {Mozilla} Public License Version {1.1}"],
+    "MPL-2.0": ["{Mozilla} Public License Version {2}.0 1. Definitions", "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2}.0"],
+    "Unlicense": ["This is free and {unencumbered} software released into the {public domain}"],
+} | {
+    f"CC-{short}-4.0": [
+        f"Licensed under {{CC {short} 4}}.0", f"Creative Commons {{{long} 4}}.0 International Public License",
+        f"This work is licensed under a Creative {{Commons {long} 4}}.0 International License",
+    ]
+    for short, long in _CREATIVE_COMMONS.items()
 }
+NOTICES = {name: [*notices, f"{{SPDX-License-Identifier: {name}}}"] for name, notices in NOTICES.items()}
 #: Files whose licence holds for their whole directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\..*)?$"
 

@@ -258,3 +258,16 @@ def test_licence_scores_depend_on_neither_corpus_size_nor_neighbours(spark, othe
     found = scan_licenses(spark.createDataFrame(rows, "path string, text string")).where("path not like 'other%'").collect()
     assert {r.path: r.license for r in found} == notices
     assert all(r.score == (1 if r.license else 0) for r in found)
+
+
+def test_licences_are_known_by_title_and_identifier(spark):
+    texts = {
+        "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\nCopyright (C) 1989, 1991": "GPL-2.0",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright (C) 2007": "GPL-3.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright (C) 2007": "LGPL-3.0",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n": "CC0-1.0", "MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n1. Definitions.": "MPL-1.1",
+        "// SPDX-License-Identifier: MIT\nint x;": "MIT", "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "it is free software under the terms of the GNU General Public License as\npublished by the Free Software Foundation; either\nversion 3 of the License": "GPL-3.0",
+    }
+    rows = spark.createDataFrame([(t, t) for t in texts], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(rows).collect()} == texts
