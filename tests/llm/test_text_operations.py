@@ -195,6 +195,15 @@ def test_personal_data_in_strict_formats(spark, docs):
     assert find_personal_data(_empty(docs)).count() == 0
 
 
+def test_personal_data_in_loose_notations_is_added(spark):
+    # Made up for the test, as are all addresses and numbers here.
+    loose = ["(030) 1234 5678", "jane.roe [at] example [dot] com", "0171 555 0199", "joe(at)example(dot)org", "4111.1111.1111.1111"]
+    harmless = ["2024-03-17", "17.03.2024", "10.15.7.1234", "4111.1111.1111.1112", "3.14159265", "1990-1995"]
+    rows = spark.createDataFrame([(i, f"see {t}, or not") for i, t in enumerate(loose + harmless)], "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in find_personal_data(rows).collect()}
+    assert [(t, bool(got[i])) for i, t in enumerate(loose + harmless)] == [(t, t in loose) for t in loose + harmless]
+
+
 def test_quality_counts_and_learned_rules(spark, docs, texts):
     good = [f"{SENTENCE}{i} " + " ".join(f"w{i * k % 97}q{k}" for k in range(60)) for i in range(60)]
     bad = [" ".join(f"{chr(97 + k % 26)}{i}" + "#" * 3 for k in range(70)) for i in range(60)]
