@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.textmap import add_text_columns
@@ -94,8 +94,8 @@ def learn_languages(labelled: DataFrame, max_documents: int = 1500, max_grams: i
     """Fit trees to ``labelled`` (key, lang, text); None if no row has both a language and a text.
 
     At most about ``max_documents`` documents per language are read, chosen by a
-    hash of their key; the model keeps the ``max_grams`` most frequent byte runs
-    and the ``max_contexts`` most frequent longest contexts, which bounds its size.
+    hash of their key; the model keeps the ``max_grams`` most frequent byte runs of each language
+    and the ``max_contexts`` longest contexts with the largest shares of their languages, which bounds its size.
     """
     rows = labelled.where("lang is not null and text is not null")
     totals = {r[0]: r[1] for r in rows.groupBy("lang").agg(F.count(F.lit(1))).collect()}
@@ -103,7 +103,8 @@ def learn_languages(labelled: DataFrame, max_documents: int = 1500, max_grams: i
         return None
     share = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, max_documents / n))])
     sample = rows.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).select("lang", "text")
-    counts = _trigram_counts(sample).orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toArrow()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")).alias("rank")
+    counts = _trigram_counts(sample).select("*", rank).where(F.col("rank") <= max_grams).orderBy("rank", "lang").toArrow()
     languages = sorted(totals)
     lang = pc.index_in(counts.column("lang"), pa.array(languages)).to_numpy().astype(np.int64)
     return _build(languages, lang, counts.column("gram").to_numpy(), counts.column("n").to_numpy(), max_contexts)
@@ -121,7 +122,7 @@ def _build(languages: list[str], lang: np.ndarray, grams: np.ndarray, n: np.ndar
         names, row = np.unique(key, return_inverse=True)
         keep = np.ones(len(names), bool)
         if order == 3:
-            weight = np.bincount(row, n)
+            weight = np.bincount(row, n / np.bincount(lang, n)[lang])
             keep[np.argsort(-weight, kind="stable")[max_contexts:]] = False
             keep[0] &= names[0] != 0
         if order in (1, 2):

@@ -17,7 +17,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from crashlens.llm.decontamination import drop_contaminated, find_benchmark_passages
-from crashlens.llm.language import keep_known_languages, predict_languages
+from crashlens.llm.language import keep_known_languages, learn_languages, predict_languages
 from crashlens.llm.licenses import scan_licenses
 from crashlens.llm.packing import pack_documents, plan_sequences
 from crashlens.llm.personal_data import find_personal_data
@@ -152,6 +152,13 @@ def test_languages_are_learned(spark, docs, data_root):
     assert predict_languages(_empty(docs)).count() == 0
 
 
+def test_languages_with_few_documents_keep_their_byte_runs(spark):
+    rare = "vuzo kipu vuzo kipu "
+    rows = [(i, "en", SENTENCE) for i in range(200)] + [(200, "xx", rare * 3)]
+    model = learn_languages(spark.createDataFrame(rows, "key long, lang string, text string"), max_grams=60, max_contexts=60)
+    assert model.code_lengths([rare.encode()])[0, model.languages.index("xx")] < 4 * len(rare)
+
+
 SECRETS = "é token=secret=abc Token = \"abcdefgh\" SECRET:  'x' AKIA0123456789AB AKIAAKIA " + "0a" * 16 + " " + "0a" * 15 + " -----BEGIN RSA PRIVATE KEY-----"
 
 
