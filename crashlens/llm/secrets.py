@@ -37,7 +37,8 @@ RULES = BASE_RULES + MORE_RULES
 
 def rule_version() -> str:
     """Changes whenever a rule does, so that every blob is scanned anew."""
-    return hashlib.sha256(repr([(r.name, r.pattern) for r in RULES]).encode()).hexdigest()[:16]
+    checks = [str(r.valid(F.col("hit"))) if r.valid else None for r in RULES]
+    return hashlib.sha256(repr([(r.name, r.pattern, r.needs, c) for r, c in zip(RULES, checks)]).encode()).hexdigest()[:16]
 
 
 def blob_name(text: Column) -> Column:

@@ -6,6 +6,7 @@ All texts, addresses, numbers and credentials here are made up for the tests.
 from __future__ import annotations
 
 import collections
+import dataclasses
 import hashlib
 import itertools
 import os
@@ -16,6 +17,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from crashlens.llm import secrets
 from crashlens.llm.decontamination import drop_contaminated, find_benchmark_passages
 from crashlens.llm.language import keep_known_languages, learn_languages, predict_languages
 from crashlens.llm.licenses import scan_licenses
@@ -189,6 +191,14 @@ def test_secrets_are_found_once_per_text(spark, docs, texts, scratch):
     assert {r.doc_id: r.text for r in masked.collect() if r.doc_id in (0, 6, 7)} == {0: None, 6: ODD[6], 7: ODD[7]}
 
 
+@pytest.mark.parametrize("change", [{"needs": "="}, {"valid": lambda hit: hit != "x"}])
+def test_any_change_of_a_rule_scans_anew(spark, monkeypatch, change):
+    before = secrets.rule_version()
+    assert secrets.rule_version() == before
+    monkeypatch.setattr(secrets, "RULES", (dataclasses.replace(secrets.RULES[0], **change), *secrets.RULES[1:]))
+    assert secrets.rule_version() != before
+
+
 def test_personal_data_in_strict_formats(spark, docs):
     text = "é a@b.c_d@e.f 4111 1111 1111 1111, 4111111111111112, 1.2.3.4.5.6.7.8 001.2.3.300 +1 (234) 567-8901. +1 2"
     rows = docs.union(_frame(spark, [text, "1 " * 40000 + "a@" + "b." * 40000 + "c"]).selectExpr("doc_id + 10000 as doc_id", *docs.columns[1:]))
