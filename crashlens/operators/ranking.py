@@ -36,8 +36,12 @@ def number_within(
     order: Sequence[str | Column],
     name: str,
     num_partitions: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
-    """Add ``name``: 1, 2, ... within each ``group`` in ``order`` (ascending)."""
+    """Add ``name``: 1, 2, ... within each ``group`` in ``order`` (ascending).
+
+    ``group`` must not be null. ``kind`` is the type of the numbers; groups of over two billion rows need ``bigint``.
+    """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     if num_partitions is None:
         ranged = df.repartitionByRange(F.col(group), *order_cols)
@@ -54,7 +58,7 @@ def number_within(
     offsets = slices.select(_PART, group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
     return (
         local.join(offsets, [_PART, group], "inner")
-        .withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("int"))
+        .withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast(kind))
         .drop(_PART, _LOCAL, _OFFSET)
     )
 
