@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.llm.decontamination import find_benchmark_passages
 from crashlens.llm.language import predict_languages
+from crashlens.llm.ngram_filter import score_texts
 from crashlens.llm.packing import pack_documents
 from crashlens.llm.personal_data import find_personal_data
 from crashlens.llm.quality import judge_quality
@@ -63,3 +65,9 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Judge documents by fixed limits and by rules learned from the labels."""
     return judge_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score documents with an n-gram model that never saw one document in ten, chosen by its id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return score_texts(read_table(spark, base_dir, "documents"), "doc_id", "text", held_out)
