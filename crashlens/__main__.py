@@ -1,14 +1,16 @@
 """Run one named job from the command line.
 
-    python -m crashlens JOB DATASET_DIR [--out PATH] [--master URL] [--show N]
+    python -m crashlens JOB DATASET_DIR [--details PATH] [--model PATH] [--out PATH] [--master URL] [--show N]
 
 With ``--out`` the result is written as Parquet to PATH; otherwise the first
-rows are printed. ``python -m crashlens --list`` prints the job names.
+rows are printed. Reports and model jobs take a stored details table with ``--details``, scoring jobs a
+stored model with ``--model``. ``python -m crashlens --list`` prints the job names.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from crashlens.plans.catalog import jobs
@@ -20,6 +22,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("dataset", nargs="?", help="folder holding the registry tables as <table>.parquet")
     parser.add_argument("--out", help="write the result as Parquet to this path")
+    parser.add_argument("--details", help="read the details table that accident_details wrote here instead of joining it anew")
+    parser.add_argument("--model", help="use the model that train_random_forest or score_deliveries stored here")
     parser.add_argument("--master", default=None, help="Spark master URL (default: the one spark-submit gives)")
     parser.add_argument("--partitions", type=int, default=200, help="shuffle partitions before adaptive coalescing")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
@@ -35,8 +39,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
 
+    stored = {name: value for name in ("details", "model") if (value := getattr(args, name))}
+    if unknown := stored.keys() - inspect.signature(registry[args.job]).parameters.keys():
+        parser.error(f"{args.job} takes no --{min(unknown)}")
+
     spark = build_session(args.master, shuffle_partitions=args.partitions)
-    result = registry[args.job](spark, args.dataset)
+    result = registry[args.job](spark, args.dataset, **stored)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -10,6 +10,11 @@ before rebalancing, only the training side is rebalanced, ``max_severity`` is
 not a feature and the encoder is fitted on training rows only, with unseen
 codes mapped to an extra slot.
 
+A fitted model is one pipeline of encoder, assembler, label index and forest.
+``save`` stores it as a whole, and ``PipelineModel.load`` gives it back for
+scoring rows that were never seen: ``score_test_rows`` for the two runs above,
+``score_severity`` for rows without a known severity.
+
 Metrics come from one aggregation of the test predictions into a confusion
 matrix of at most (classes x classes) rows; weighted recall, weighted
 precision and the majority share are then sums over that tiny table.
@@ -128,33 +133,47 @@ def feature_count(df: DataFrame) -> int:
 
 @dataclass
 class SeverityModel:
-    """A fitted run: the fitted stages and the two sides of the split."""
+    """A fitted run: the whole pipeline, and the rows that it did not learn from."""
 
-    feature_model: PipelineModel
-    encoder_model: OneHotEncoderModel
-    label_model: object
-    forest_model: RandomForestClassificationModel
+    pipeline: PipelineModel
     rebalanced: DataFrame
     train_rows: int
     test: DataFrame
-    holdout: bool
-
-    @property
-    def labels(self) -> list[str]:
-        return list(self.label_model.labelsArray[0])
 
     def predictions(self) -> DataFrame:
-        """Scored test rows: severity, label, class probabilities, prediction, predicted severity."""
-        scored = self.forest_model.transform(self.test)
-        to_sev = IndexToString(inputCol="prediction", outputCol="_pred_text", labels=self.labels)
-        return to_sev.transform(scored).select(
-            "accident_id",
-            F.col(LABEL_SOURCE).cast("int").alias("severity"),
-            "label",
-            vector_to_array("probability").alias("probability"),
-            "prediction",
-            F.col("_pred_text").cast("int").alias("predicted_severity"),
-        )
+        return score_test_rows(self.pipeline, self.test)
+
+    def save(self, path: str) -> None:
+        self.pipeline.save(path)
+
+
+def score_test_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Scored rows of known severity: severity, label, class probabilities, prediction, predicted severity."""
+    labels = list(model.stages[2].labelsArray[0])
+    to_sev = IndexToString(inputCol="prediction", outputCol="_pred_text", labels=labels)
+    return to_sev.transform(model.transform(rows)).select(
+        "accident_id",
+        F.col(LABEL_SOURCE).cast("int").alias("severity"),
+        "label",
+        vector_to_array("probability").alias("probability"),
+        "prediction",
+        F.col("_pred_text").cast("int").alias("predicted_severity"),
+    )
+
+
+def score_severity(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``probability``, one for each of severity 1 to 4, and ``predicted_severity``, the most probable.
+
+    Severities that the model never saw have probability 0; the lower severity wins a tie. The rows'
+    own severity is not read, so it may be unknown.
+    """
+    encode, assemble, index, trees = model.stages
+    place = {int(label): i for i, label in enumerate(index.labelsArray[0])}
+    scored = trees.transform(assemble.transform(encode.transform(rows)))
+    by_label = vector_to_array("probability")
+    by_severity = F.array(*[by_label[place[c]] if c in place else F.lit(0.0) for c in CLASSES])
+    best = F.array_position("probability", F.array_max("probability")).cast("int")
+    return scored.select(*rows.columns, by_severity.alias("probability")).withColumn("predicted_severity", best)
 
 
 def _spread(df: DataFrame) -> DataFrame:
@@ -165,40 +184,54 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _fit_forest(train: DataFrame, seed: int) -> tuple[RandomForestClassificationModel, int]:
+    """The forest over ``features`` and ``label`` of the training rows, cached meanwhile, and their number."""
+    cached = _spread(train.select("features", "label")).cache()
+    try:
+        return forest(seed=seed).fit(cached), cached.count()
+    finally:
+        cached.unpersist()
+
+
+def _fit_fair(rows: DataFrame, seed: int, unseen_labels: str) -> tuple[PipelineModel, int]:
+    """Learn from ``rows`` alone: no worst injury of the accident, and a slot for codes not seen here."""
+    columns = [c for c in ENCODED_COLUMNS if c != "max_severity"]
+    features = PipelineModel(
+        stages=[
+            encoder(columns, handle_invalid="keep", drop_last=False).fit(rows),
+            assembler([c for c in ASSEMBLED_COLUMNS if c != "max_severity"]),
+            label_indexer(handle_invalid=unseen_labels).fit(rows),
+        ]
+    )
+    trees, n = _fit_forest(features.transform(rows), seed)
+    return PipelineModel(stages=[*features.stages, trees]), n
+
+
+def classic_split(details: DataFrame, seed: int = 0) -> DataFrame:
+    """The rebalanced rows with ``is_train``; a saved model's test rows are found again with it."""
+    return with_split(rebalance(details, seed), seed)
+
+
 def fit_severity_model(details: DataFrame, seed: int = 0, holdout: bool = False) -> SeverityModel:
     """Rebalance, encode, index, split, and train the forest.
 
     ``details`` must carry ``person_copy`` so that every row has a stable key.
     The training side is cached as ``features`` and ``label`` only.
     """
-    if not holdout:
-        rows = rebalance(details, seed)
-        enc = encoder().fit(rows)
-        asm = assembler()
-        idx = label_indexer().fit(rows)
-        featured = idx.transform(asm.transform(enc.transform(rows)))
-        split = with_split(featured, seed)
-    else:
-        split_rows = accident_split(details.where(F.col(LABEL_SOURCE).isin(list(CLASSES))), seed)
-        train_rows = rebalance(split_rows.where("is_train"), seed)
-        test_rows = split_rows.where(~F.col("is_train")).withColumn(COPY, F.lit(0))
-        rows = train_rows.unionByName(test_rows)
-        enc_cols = [c for c in ENCODED_COLUMNS if c != "max_severity"]
-        asm_cols = [c for c in ASSEMBLED_COLUMNS if c != "max_severity"]
-        enc = encoder(enc_cols, handle_invalid="keep", drop_last=False).fit(train_rows)
-        asm = assembler(asm_cols)
-        idx = label_indexer(handle_invalid="keep").fit(train_rows)
-        split = idx.transform(asm.transform(enc.transform(rows)))
-    train = split.where("is_train")
-    test = split.where(~F.col("is_train"))
-    train_cached = _spread(train.select("features", "label")).cache()
-    try:
-        train_rows = train_cached.count()
-        model = forest(seed=seed).fit(train_cached)
-    finally:
-        train_cached.unpersist()
-    feature_model = PipelineModel(stages=[enc, asm, idx])
-    return SeverityModel(feature_model, enc, idx, model, rows, train_rows, test, holdout)
+    if holdout:
+        split = accident_split(details.where(F.col(LABEL_SOURCE).isin(list(CLASSES))), seed)
+        train, test = rebalance(split.where("is_train"), seed), split.where(~F.col("is_train")).withColumn(COPY, F.lit(0))
+        pipeline, n = _fit_fair(train, seed, unseen_labels="keep")
+        return SeverityModel(pipeline, train.unionByName(test), n, test)
+    rows = classic_split(details, seed)
+    features = PipelineModel(stages=[encoder().fit(rows), assembler(), label_indexer().fit(rows)])
+    trees, n = _fit_forest(features.transform(rows).where("is_train"), seed)
+    return SeverityModel(PipelineModel(stages=[*features.stages, trees]), rows, n, rows.where(~F.col("is_train")))
+
+
+def fit_scorer(details: DataFrame, seed: int = 0) -> PipelineModel:
+    """A model for new accidents: trained on all of ``details`` (with ``person_copy``) of known severity, rebalanced."""
+    return _fit_fair(rebalance(details, seed), seed, unseen_labels="error")[0]
 
 
 def confusion_matrix(predictions: DataFrame, truth: str = "severity", predicted: str = "predicted_severity") -> DataFrame:
@@ -242,9 +275,9 @@ def weighted_metrics(confusion: DataFrame, truth: str = "severity", predicted: s
     )
 
 
-def model_report(fitted: SeverityModel) -> DataFrame:
+def model_report(predictions: DataFrame, train_rows: int) -> DataFrame:
     """One row: split sizes, weighted recall and precision, majority share."""
-    metrics = weighted_metrics(confusion_matrix(fitted.predictions(), "label", "prediction"), "label", "prediction")
+    metrics = weighted_metrics(confusion_matrix(predictions, "label", "prediction"), "label", "prediction")
     return metrics.select(
-        F.lit(fitted.train_rows).cast("bigint").alias("train_rows"), "test_rows", "weighted_recall", "weighted_precision", "majority_share"
+        F.lit(train_rows).cast("bigint").alias("train_rows"), "test_rows", "weighted_recall", "weighted_precision", "majority_share"
     )

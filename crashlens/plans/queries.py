@@ -107,6 +107,11 @@ def accident_details(spark: SparkSession, base_dir: str, path: str | None = None
     return materialize(spark, Study(spark, base_dir).details(), "details", path)
 
 
+def _details(spark: SparkSession, base_dir: str, stored: str | None) -> DataFrame:
+    """The details table: the one that ``accident_details`` wrote to ``stored``, or else joined anew."""
+    return spark.read.parquet(stored) if stored else Study(spark, base_dir).details()
+
+
 def lookup_person_count(spark: SparkSession, base_dir: str, ids: Sequence[int] = acc.DEFAULT_COUNT_IDS) -> DataFrame:
     """Head count carried in details for the accidents ``ids``."""
     return acc.lookup_person_count(Study(spark, base_dir, accidents=ids).details(), ids)
@@ -127,10 +132,9 @@ def max_raw_severity(spark: SparkSession, base_dir: str, ids: Sequence[int] = ac
     return acc.max_raw_severity(Study(spark, base_dir, accidents=ids).raw_severity, ids)
 
 
-def reconcile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def reconcile_summary(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """Details head count and worst injury against a recount, for every accident."""
-    s = Study(spark, base_dir)
-    return acc.reconcile_summary(s.details(), s.summary)
+    return acc.reconcile_summary(_details(spark, base_dir, details), Study(spark, base_dir).summary)
 
 
 def sql_over_views(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,76 +148,77 @@ def sql_over_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- reports
+# Given the path of a stored details table, a report reads that instead of joining the registry's tables again.
 
 
-def severity_by_light(spark: SparkSession, base_dir: str) -> DataFrame:
+def severity_by_light(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """Light condition against the accident's worst injury, in person rows."""
-    return rep.severity_by(Study(spark, base_dir).details(), "light")
+    return rep.severity_by(_details(spark, base_dir, details), "light")
 
 
-def severity_by_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+def severity_by_weather(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """Weather against the accident's worst injury, in person rows."""
-    return rep.severity_by(Study(spark, base_dir).details(), "weather")
+    return rep.severity_by(_details(spark, base_dir, details), "weather")
 
 
-def severity_by_surface(spark: SparkSession, base_dir: str) -> DataFrame:
+def severity_by_surface(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """Road surface against the accident's worst injury, in person rows."""
-    return rep.severity_by(Study(spark, base_dir).details(), "surface")
+    return rep.severity_by(_details(spark, base_dir, details), "surface")
 
 
-def severity_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+def severity_by_gender(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """Drivers' own severity by gender."""
-    return rep.severity_by_gender(Study(spark, base_dir).details())
+    return rep.severity_by_gender(_details(spark, base_dir, details))
 
 
-def count_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
+def count_by_age(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """Drivers by exact age, unknown birth years included."""
-    return rep.count_by_age(Study(spark, base_dir).details())
+    return rep.count_by_age(_details(spark, base_dir, details))
 
 
-def count_by_age_known(spark: SparkSession, base_dir: str) -> DataFrame:
+def count_by_age_known(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """Drivers by exact age, unknown birth years left out."""
-    return rep.count_by_age(Study(spark, base_dir).details(), drop_unknown=True)
+    return rep.count_by_age(_details(spark, base_dir, details), drop_unknown=True)
 
 
-def top_maneuvers(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_maneuvers(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """The ten most frequent manoeuvres in person rows."""
-    return rep.top_values(Study(spark, base_dir).details(), "maneuver", 10)
+    return rep.top_values(_details(spark, base_dir, details), "maneuver", 10)
 
 
-def count_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+def count_by_month(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """Person rows per accident month."""
-    return rep.count_by(Study(spark, base_dir).details(), "month")
+    return rep.count_by(_details(spark, base_dir, details), "month")
 
 
-def count_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+def count_by_hour(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """Person rows per accident hour."""
-    return rep.count_by(Study(spark, base_dir).details(), "hour")
+    return rep.count_by(_details(spark, base_dir, details), "hour")
 
 
-def accidents_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+def accidents_by_month(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """Distinct accidents per month."""
-    return rep.accidents_by(Study(spark, base_dir).details(), "month")
+    return rep.accidents_by(_details(spark, base_dir, details), "month")
 
 
-def accidents_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+def accidents_by_hour(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """Distinct accidents per hour."""
-    return rep.accidents_by(Study(spark, base_dir).details(), "hour")
+    return rep.accidents_by(_details(spark, base_dir, details), "hour")
 
 
-def killed_share_by_condition(spark: SparkSession, base_dir: str) -> DataFrame:
+def killed_share_by_condition(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """Killed share of persons per light, weather and surface combination."""
-    return rep.killed_share_by_condition(Study(spark, base_dir).details())
+    return rep.killed_share_by_condition(_details(spark, base_dir, details))
 
 
-def approx_accidents_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+def approx_accidents_by_month(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """Estimated distinct accidents per year and month, for dashboards."""
-    return rep.approx_accidents_by_month(Study(spark, base_dir).details())
+    return rep.approx_accidents_by_month(_details(spark, base_dir, details))
 
 
-def age_quantiles_by_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+def age_quantiles_by_severity(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """Approximate drivers' age quartiles per severity."""
-    return rep.age_quantiles_by_severity(Study(spark, base_dir).details())
+    return rep.age_quantiles_by_severity(_details(spark, base_dir, details))
 
 
 def severity_share_equipped(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -303,10 +308,10 @@ def severity_share_by_user_type(spark: SparkSession, base_dir: str) -> DataFrame
     return rep.severity_share_by_user_type(Study(spark, base_dir).person_equipment)
 
 
-def severity_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+def severity_factors(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
     """How strongly each recorded attribute goes with a person's severity."""
     columns = [c for c in ENCODED_COLUMNS if c != "max_severity"]
-    counts = rep.severity_by_value(Study(spark, base_dir).details(), columns)
+    counts = rep.severity_by_value(_details(spark, base_dir, details), columns)
     return rep.severity_factors(materialize(spark, counts, "severity-by-value"))
 
 

@@ -6,11 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import accidents as acc
-from crashlens.operators.delivery import ingest_delivery
+from crashlens.operators.delivery import LINE_KEYS, ingest_delivery
 from crashlens.session import work_dir
 from crashlens.sources.delivery_csv import read_registry_files
 
 
+def delivery_details(tables: dict[str, DataFrame]) -> DataFrame:
+    """Person-level rows of cleaned deliveries, each joined by itself; ``delivery_id`` comes first."""
+
+    def table(kind: str) -> DataFrame:
+        # The same accident in two deliveries is two accidents here, so both numbers make up its id.
+        rows = tables[kind].withColumn("accident_id", F.struct("delivery_id", "accident_id"))
+        return rows.drop("file", *LINE_KEYS)
+
+    details = acc.accident_details(table("characteristics").distinct(), None, table("places"), table("users"), table("vehicles"))
+    rest = [c for c in details.columns if c != "accident_id"]
+    return details.select("accident_id.delivery_id", "accident_id.accident_id", *rest)
+
+
 def details_from_files(spark: SparkSession, files: dict[str, str], output: str | None = None) -> DataFrame:
     """Clean the files, join each delivery by itself, and return a scan of its person-level rows.
 
@@ -24,12 +37,6 @@ def details_from_files(spark: SparkSession, files: dict[str, str], output: str |
     for name, rows in {**cleaned.tables, "quarantine": cleaned.quarantine}.items():
         rows.write.parquet(f"{folder}/{name}")
 
-    def table(kind: str) -> DataFrame:
-        # The same accident in two deliveries is two accidents here, so both numbers make up its id.
-        rows = spark.read.parquet(f"{folder}/{kind}").withColumn("accident_id", F.struct("delivery_id", "accident_id"))
-        return rows.drop("file", "delivery_id")
-
-    details = acc.accident_details(table("characteristics").distinct(), None, table("places"), table("users"), table("vehicles"))
-    rest = [c for c in details.columns if c != "accident_id"]
-    details.select("accident_id.delivery_id", "accident_id.accident_id", *rest).write.parquet(f"{folder}/details")
+    stored = {kind: spark.read.parquet(f"{folder}/{kind}") for kind in cleaned.tables}
+    delivery_details(stored).write.parquet(f"{folder}/details")
     return spark.read.parquet(f"{folder}/details")

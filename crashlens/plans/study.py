@@ -12,7 +12,8 @@ than from the raw tables.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.operators import accidents as acc
 from crashlens.operators import ingest as ing
 from crashlens.operators.ranking import index_copies
-from crashlens.session import work_dir
+from crashlens.session import remove_work_dir, work_dir
 from crashlens.sources.tables import RegistryTables
 
 
@@ -31,6 +32,17 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, path: str | None
     return spark.read.parquet(target)
 
 
+@contextmanager
+def stored_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A written copy of ``df`` for the length of a block; results that need it must be written inside."""
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    try:
+        yield df.sparkSession.read.parquet(folder)
+    finally:
+        remove_work_dir(df.sparkSession, folder)
+
+
 class Study:
     """Shared building blocks for every query over one dataset folder."""
 

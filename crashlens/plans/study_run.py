@@ -3,7 +3,7 @@
 ``run_study`` ingests the four registry tables (writing the cleaned tables
 and the quarantine), writes the keyed details table once, then writes the
 consistency checks, the equipment shares, the frequency reports and the
-severity model metrics, each as its own Parquet table under one output
+severity model and its metrics, each as its own Parquet table under one output
 folder. Every report reads the written details table, so the joins run
 once for the whole study.
 """
@@ -66,7 +66,9 @@ def run_study(spark: SparkSession, base_dir: str, output: str, seed: int = 0) ->
     written.append("details")
     for name, df in _reports(details, study).items():
         save(name, df)
-    save("severity_model", ml.model_report(ml.fit_severity_model(details, seed)))
+    fitted = ml.fit_severity_model(details, seed)
+    fitted.save(f"{output}/model")
+    save("severity_model", ml.model_report(fitted.predictions(), fitted.train_rows))
 
     parts = [
         spark.read.parquet(f"{output}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(

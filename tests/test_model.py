@@ -40,8 +40,8 @@ def test_holdout_keeps_accidents_on_one_side(spark, small):
     rows = fitted.rebalanced
     both = rows.groupBy("accident_id").agg(F.countDistinct("is_train").alias("sides")).where("sides > 1")
     assert both.count() == 0
-    assert "max_severity_vec" not in fitted.feature_model.stages[1].getInputCols()
-    report = ml.model_report(fitted).first()
+    assert "max_severity_vec" not in fitted.pipeline.stages[1].getInputCols()
+    report = ml.model_report(fitted.predictions(), fitted.train_rows).first()
     assert 0.0 <= report.weighted_recall <= 1.0
 
 
@@ -90,3 +90,69 @@ def test_model_steps_cover_every_rebalanced_row(spark, small):
     assert len(widths) == 33 and all(r.width > 0 for r in widths)
     assert M.assemble_features(spark, small).first().n_features > 1000
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_stored_model_and_details_change_no_result(spark, small, scratch):
+    from crashlens.plans import queries as Q
+
+    details, model = f"{scratch}/details", f"{scratch}/model"
+    Q.accident_details(spark, small, details)
+    trees = modeling.train_random_forest(spark, small, details=details, path=model).collect()
+    assert len(trees) == 8 and all(0 < t.depth <= 5 and t.nodes > 1 for t in trees)
+    fresh = modeling.predict_severity(spark, small)
+    assert _rows(modeling.predict_severity(spark, small, details=details, model=model)) == _rows(fresh)
+    stored = modeling.severity_model(spark, small, details=details, model=model).first()
+    correct = fresh.where("severity = predicted_severity").count()
+    assert abs(stored.weighted_recall - correct / fresh.count()) < 1e-9 and stored.test_rows == fresh.count()
+    assert sum(r.n for r in modeling.severity_confusion_matrix(spark, small, details=details, model=model).collect()) == stored.test_rows
+
+
+def test_model_jobs_leave_no_details_behind(spark, small):
+    import os
+
+    from crashlens.session import checkpoint_root
+
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    modeling.severity_model_holdout(spark, small).collect()
+    assert {name.split("-")[0] for name in set(os.listdir(root)) - before} == {"predictions"}
+
+
+def test_labels_count_every_rebalanced_row(spark, small):
+    rows = modeling.index_label(spark, small).collect()
+    assert {(r.severity, r.n) for r in rows} == {(r.severity, r["rows"]) for r in modeling.oversample_minority(spark, small).collect()}
+    ranked = sorted(rows, key=lambda r: (-r.n, str(r.severity)))
+    assert [r.label for r in ranked] == [0.0, 1.0, 2.0, 3.0]
+
+
+def test_sample_sizes(spark, small):
+    row = modeling.sample_with_replacement(spark, small).first()
+    killed = modeling.Study(spark, small).details().where("severity = 4").count()
+    assert row.input_rows == killed and abs(row.output_rows - 12 * killed) < 6 * (12 * killed) ** 0.5
+
+
+def test_delivered_accidents_are_scored_by_the_stored_model(spark, small, scratch):
+    from pyspark.ml import PipelineModel
+
+    scores = modeling.score_deliveries(spark, small, path=scratch)
+    delivered = spark.read.parquet(f"{scratch}/delivered")
+    key = ["delivery_id", "accident_id", "vehicle_id", "severity"]
+    assert _rows(scores.select(key)) == _rows(delivered.select(key)) and scores.count() > 0
+    for r in scores.collect():
+        assert len(r.probability) == 4 and min(r.probability) >= 0 and abs(sum(r.probability) - 1) < 1e-9
+        assert r.probability[r.predicted_severity - 1] == max(r.probability)
+    model = PipelineModel.load(f"{scratch}/model")
+    inputs = model.stages[1].getInputCols()
+    assert "max_severity_vec" not in inputs and not any(c.startswith("severity") for c in inputs)
+    # One delivery at a time, with codes that nobody has seen and an unknown severity.
+    one = delivered.where(F.col("delivery_id") == delivered.agg(F.min("delivery_id")).first()[0])
+    alone = ml.score_severity(model, one).select(*key, "probability", "predicted_severity")
+    assert _rows(alone) == _rows(scores.join(one.select("delivery_id").distinct(), "delivery_id", "left_semi"))
+    odd = one.withColumn("weather", F.lit(999)).withColumn("motor", F.lit(12345)).withColumn("severity", F.lit(0))
+    assert ml.score_severity(model, odd).where(F.col("predicted_severity").between(1, 4)).count() == one.count()
+    again = modeling.score_deliveries(spark, small, model=f"{scratch}/model")
+    assert _rows(again) == _rows(scores)
