@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from crashlens.llm.textmap import add_text_columns
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
 #: Bytes of text scored at once.
 CHUNK = 1 << 20
@@ -167,7 +166,7 @@ def add_language(docs: DataFrame, model: LanguageModel | None, text: str = "text
         m = shared.value
 
         def work(texts: list) -> list:
-            able = [i for i, t in enumerate(texts) if m and t and (_ASCII_LETTER.search(t) or _LETTER.search(t.decode()))]
+            able = [i for i, t in enumerate(texts) if m and t and (_ASCII_LETTER.search(t) or any(map(str.isalpha, set(t.decode()))))]
             langs, scores, rates = [UNKNOWN] * len(texts), [0.0] * len(texts), [None] * len(texts)
             if able:
                 cost = m.code_lengths([texts[i] for i in able])

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.spans import SPANS, Kind, count_kind, listed, masked, with_spans
+from crashlens.llm.textmap import free_name
 from crashlens.session import path_exists, work_dir
 
 _VALUE = r"""^[^:=]*[:=]\x20*["']?(.*)$"""
@@ -87,12 +88,13 @@ def find_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
 def mask_secrets(docs: DataFrame, ledger: str | None = None, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask`` and ``n_chars`` (if there is one) kept true to the text."""
     known = update_ledger(docs.select("doc_id", "text"), ledger or work_dir(docs.sparkSession, "blob-ledger"))
-    found = known.where(F.size("findings") > 0).select(F.col("blob").alias("_blob"), F.col("findings").alias("_findings"))
-    rows = docs.alias("d").join(found.hint("shuffle_hash"), blob_name(F.col("d.text")) == F.col("_blob"), "left")
-    changed = F.col("_findings").isNotNull()
-    text = F.when(changed, masked(F.col("d.text"), F.col("_findings"), mask)).otherwise(F.col("d.text"))
-    out = rows.select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns], changed.alias("_changed"))
+    flag, kept = free_name(docs.columns, "changed"), [F.col(f"d.`{c}`") for c in docs.columns]
+    found = known.where(F.size("findings") > 0).alias("f")
+    rows = docs.alias("d").join(found.hint("shuffle_hash"), blob_name(F.col("d.text")) == F.col("f.blob"), "left")
+    changed = F.col("f.findings").isNotNull()
+    text = F.when(changed, masked(F.col("d.text"), F.col("f.findings"), mask)).otherwise(F.col("d.text"))
+    out = rows.select(*[text.alias(c) if c == "text" else k for c, k in zip(docs.columns, kept)], changed.alias(flag))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        out = out.withColumn("n_chars", F.when(F.col("_changed"), length).otherwise(F.col("n_chars")))
-    return out.drop("_changed")
+        out = out.withColumn("n_chars", F.when(F.col(flag), length).otherwise(F.col("n_chars")))
+    return out.drop(flag)

@@ -180,4 +180,4 @@ def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, radius: in
     Rows with a null id stay. Rows that repeat an id share its fate.
     """
     extra = near_duplicate_groups(docs, words_per_shingle, radius).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(extra.hint("shuffle_hash"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

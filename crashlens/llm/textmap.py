@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 #: Takes the UTF-8 texts of one batch (null where the text is null) and the values of any columns
 #: it replaces; returns one list or array per new column.
@@ -34,15 +34,18 @@ def add_text_columns(
     and a task holds one batch of rows.
     """
     added = StructType.fromDDL(schema)
+    place = {f.name: i for i, f in enumerate(df.schema.fields)}
     kept = [f for f in df.schema.fields if f.name not in replace and (keep_text or f.name != text)]
+    kept_at, replaced_at, kinds = [place[f.name] for f in kept], [place[c] for c in replace], [to_arrow_type(f.dataType) for f in added.fields]
+    # Columns go by number meanwhile, since any name is allowed.
+    out = StructType([StructField(f"c{i}", f.dataType) for i, f in enumerate([*kept, *added.fields])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = prepare()
-        kinds = [to_arrow_type(f.dataType) for f in added.fields]
         for batch in batches:
-            texts = batch.column(text).cast(pa.binary()).to_pylist()
-            new = work(texts, *(batch.column(c).to_pylist() for c in replace))
-            columns = [batch.column(f.name) for f in kept] + [pa.array(c, k) for c, k in zip(new, kinds)]
-            yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in kept] + added.names)
+            texts = batch.column(place[text]).cast(pa.binary()).to_pylist()
+            new = work(texts, *(batch.column(i).to_pylist() for i in replaced_at))
+            columns = [batch.column(i) for i in kept_at] + [pa.array(c, k) for c, k in zip(new, kinds)]
+            yield pa.RecordBatch.from_arrays(columns, names=out.names)
 
-    return df.mapInArrow(run, StructType(kept + added.fields))
+    return df.toDF(*[f"c{i}" for i in place.values()]).mapInArrow(run, out).toDF(*[f.name for f in [*kept, *added.fields]])

@@ -297,3 +297,23 @@ def test_licences_are_known_by_title_and_identifier(spark):
     }
     rows = spark.createDataFrame([(t, t) for t in texts], "path string, text string")
     assert {r.path: r.license for r in scan_licenses(rows).collect()} == texts
+
+
+def test_many_matches_are_found_in_place(spark):
+    """Spans and masks equal a plain search, also where matches fill several levels of runs."""
+    line = re.compile(r"AKIA[A-Z0-9]{12,}|(?<![0-9a-f])[0-9a-f]{32,}")
+    made = ["é😀 AKIA" + "Z" * 12 + " and " + "0a" * 16 + ".\n", "x" * 1500 + " " + "f" * 40 + " "]
+    texts = [made[0] * 1500 + "tail", made[1] * 40, "none", made[0]]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    spans = {r.doc_id: r.spans for r in find_secrets(df).collect()}
+    hidden = {r.doc_id: r.text for r in mask_secrets(df).collect()}
+    for i, text in enumerate(texts):
+        found = [(m.start(), m.end(), "access" if m[0].startswith("AKIA") else "hex") for m in line.finditer(text)]
+        assert spans[i] == ",".join(f"{kind}:{a}:{b}" for a, b, kind in found)
+        assert hidden[i] == line.sub("[SECRET]", text)
+
+
+def test_numerals_are_no_letters(spark):
+    rows = [(i, SENTENCE * 3, "en") for i in range(20)] + [(20, "½ ① Ⅷ 12", None), (21, "½ é", None)]
+    found = {r.doc_id: r.lang_pred for r in predict_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert (found[20], found[21]) == ("und", "en")
