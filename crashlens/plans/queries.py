@@ -7,17 +7,19 @@ lazy plans; callers write, show or collect them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import accidents as acc
+from crashlens.operators import insights as ins
 from crashlens.operators import quality as qa
 from crashlens.operators import reports as rep
-from crashlens.operators.ingest import LAYOUTS, clean
+from crashlens.operators.ingest import CHARACTERISTICS, LAYOUTS, PLACES, clean, valid_rows
 from crashlens.operators.matching import match_persons_to_vehicles as match_vehicles
 from crashlens.operators.model import ENCODED_COLUMNS
-from crashlens.plans.study import Study, materialize
+from crashlens.plans.study import Study, materialize, stored_meanwhile
 from crashlens.session import work_dir
 
 # ---------------------------------------------------------------- ingest
@@ -319,3 +321,39 @@ def match_persons_to_vehicles(spark: SparkSession, base_dir: str, path: str | No
     """Write the persons with repaired vehicle references (to ``path`` or a new work folder) and return a scan of them."""
     s = Study(spark, base_dir)
     return materialize(spark, match_vehicles(s.persons, s.vehicles), "matched-persons", path)
+
+
+# ---------------------------------------------------------------- causes and places
+
+
+def severity_odds(spark: SparkSession, base_dir: str, details: str | None = None) -> DataFrame:
+    """How much each recorded attribute raises or lowers the odds of being killed or hospitalised."""
+    columns = [c for c in ENCODED_COLUMNS if c != "max_severity"]
+    rows = _details(spark, base_dir, details).where(F.col("severity").between(1, 4)).select("severity", *columns)
+    with stored_meanwhile(rows, "odds-input") as stored:
+        return materialize(spark, ins.severity_odds(stored, columns), "severity-odds")
+
+
+def equipment_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether safety equipment protects, by comparing occupants of the same vehicle."""
+    return ins.equipment_effect(Study(spark, base_dir).persons)
+
+
+def injuries_by_opponent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occupants' injuries by the type of their own vehicle and of the vehicles it met."""
+    s = Study(spark, base_dir)
+    return ins.injuries_by_opponent(s.persons, s.vehicles)
+
+
+def figures_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly accident and death figures as they stood at the end of each year."""
+    s = Study(spark, base_dir)
+    return ins.figures_as_of(s.raw.crashes, s.characteristics, s.persons)
+
+
+def accident_stretches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of road on which accidents accumulate."""
+    s = Study(spark, base_dir)
+    located, numbered = replace(CHARACTERISTICS, tail=("received_at", "commune_code")), replace(PLACES, tail=("road_number",))
+    accidents, places = valid_rows(clean(s.raw.crashes, located), located), valid_rows(clean(s.raw.crash_places, numbered), numbered)
+    return ins.accident_stretches(accidents, places, s.persons)
