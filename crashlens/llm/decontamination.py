@@ -1,12 +1,13 @@
 """Find the passages of evaluation benchmarks in a corpus with an FM-index per shard.
 
 A shard is one batch of documents in a task. Words that no benchmark has can
-be in no match, so runs of benchmark words too short to hold a phrase are left out of the
-shard's index, without losing a match. Every phrase (``window`` consecutive words of an item, or
+be in no match, nor can two words that are neighbours in no phrase. Runs between them that are
+too short to hold a phrase are left out of the shard's index, and phrases with neighbours that
+never meet in the shard are not searched; neither loses a match. Every other phrase (``window`` consecutive words of an item, or
 a shorter item as a whole) is searched backwards, its occurrences are located,
 and the covered words are merged into removal spans. Nothing is shuffled.
 
-The phrases travel to the tasks in blocks of at most ``block_bytes`` of
+The phrases are broadcast in blocks of at most ``block_bytes`` of
 benchmark text; a larger benchmark takes one pass over the documents per block.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.translate(_WORD_BYTES).split() if text else []
 
 
+def _pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A place among 2 ** 24 for each pair of neighbouring words."""
+    return ((first * 0x9E3779B1 + second) * 0x85EBCA6B >> 8) & 0xFFFFFF
+
+
 class Phrases:
     """The phrases of some benchmark items as numbers, grouped by length."""
 
@@ -44,6 +51,10 @@ class Phrases:
         for n in sorted({len(p) for p in owners}):
             mine = [p for p in owners if len(p) == n]
             self.by_length[n] = np.array(mine, np.int64), [sorted(owners[p]) for p in mine]
+        self.meet = np.zeros(1 << 24, bool)
+        for n, (phrases, _) in self.by_length.items():
+            for i in range(n - 1):
+                self.meet[_pair_slots(phrases[:, i], phrases[:, i + 1])] = True
 
     def hits(self, docs: list[list[bytes]]) -> list[tuple[np.ndarray, set[str]]]:
         """For each document, a flag per word (is it in an occurrence?) and the items that occur."""
@@ -51,25 +62,30 @@ class Phrases:
         flags, items = np.zeros(starts[-1] + 1, np.int64), [set() for _ in docs]
         if self.by_length:
             get = self.ids.get
-            text, origin = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for start, words in zip(starts, docs):
-                ids = np.array([get(w, 1) for w in words], np.int64)
-                edges = np.flatnonzero(np.diff(np.concatenate(([False], ids > 1, [False])).astype(np.int8)))
-                for a, b in edges.reshape(-1, 2)[np.diff(edges)[::2] >= min(self.by_length)]:
-                    text += [ids[a:b], np.ones(1, np.int64)]  # 1 separates the runs
-                    origin += [np.arange(start + a, start + b + 1)]
-            joined, place = np.concatenate(text), np.concatenate(origin)
-            if len(joined):
-                self._search(joined, place, starts, flags, items)
+            ids = np.fromiter((get(w, 1) for words in docs for w in words), np.int64, starts[-1])
+            opens = np.ones(len(ids) + 1, bool)  # does a run begin here?
+            opens[1:-1] = (ids[:-1] == 1) | (ids[1:] == 1) | ~self.meet[_pair_slots(ids[:-1], ids[1:])]
+            opens[starts] = True
+            begin = np.flatnonzero(opens)
+            long = (np.diff(begin) >= min(self.by_length)) & (ids[begin[:-1]] > 1)
+            place = np.flatnonzero(np.repeat(long, np.diff(begin)))
+            if len(place):
+                last = np.flatnonzero(opens[place + 1]) + 1
+                self._search(np.insert(ids[place], last, 1), np.insert(place, last, 0), starts, flags, items)  # 1 separates the runs
         covered = np.cumsum(flags) > 0
         return [(covered[a:b], found) for a, b, found in zip(starts, starts[1:], items)]
 
     def _search(self, text: np.ndarray, place: np.ndarray, starts: np.ndarray, flags: np.ndarray, items: list[set[str]]) -> None:
         index = FMIndex(text)
+        meet = np.zeros(1 << 24, bool)
+        meet[_pair_slots(text[:-1], text[1:])] = True
         for n, (phrases, owners) in self.by_length.items():
-            lo, hi = index.search(phrases)
+            left = np.arange(len(phrases))
+            for i in range(n - 1):
+                left = left[meet[_pair_slots(phrases[left, i], phrases[left, i + 1])]]
+            lo, hi = index.search(phrases[left])
             many = hi - lo
-            which = np.repeat(np.arange(len(phrases)), many)
+            which = np.repeat(left, many)
             rows = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(lo, many)
             at = place[index.locate(rows)]
             np.add.at(flags, at, 1)
@@ -100,10 +116,10 @@ def _scan(docs: DataFrame, text: str, benchmark: DataFrame, window: int, block_b
     blocks = max(1, -(-(known.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes))
     schema = f"{name}_words bigint, {name}_hit bigint, {name}_spans string, {name}_items array<string>"
 
-    def step(phrases: Phrases):
+    def step(phrases: Broadcast[Phrases]):
         def work(texts: list, *earlier: list) -> list:
             docs = [words_of(t) for t in texts]
-            found = phrases.hits(docs)
+            found = phrases.value.hits(docs)
             if earlier:
                 found = [(f | _flagged(s, len(f)), i.union(j)) for (f, i), s, j in zip(found, earlier[2], earlier[3])]
             return [
@@ -114,7 +130,7 @@ def _scan(docs: DataFrame, text: str, benchmark: DataFrame, window: int, block_b
 
     for k in range(blocks):
         part = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
-        phrases = Phrases([(r[0], bytes(r[1])) for r in part.collect()], window)
+        phrases = docs.sparkSession.sparkContext.broadcast(Phrases([(r[0], bytes(r[1])) for r in part.collect()], window))
         before = () if k == 0 else tuple(f"{name}_{c}" for c in ("words", "hit", "spans", "items"))
         docs = add_text_columns(docs, text, schema, step(phrases), keep_text or k < blocks - 1, before)
     return docs
