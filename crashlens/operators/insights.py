@@ -140,7 +140,7 @@ def severity_odds(details: DataFrame, columns: Sequence[str], penalty: float = 0
     encoder = OneHotEncoder(inputCols=list(columns), outputCols=encoded, dropLast=False).fit(rows)
     vectors = VectorAssembler(inputCols=encoded, outputCol="features").transform(encoder.transform(rows)).select("label", "features")
     # Spark's penalty is half of regParam.
-    fitted = LogisticRegression(regParam=2 * penalty, elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-10).fit(vectors)
+    fitted = LogisticRegression(regParam=2 * penalty, elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-8).fit(vectors)
     levels = [(c, v) for c, n in zip(columns, encoder.categorySizes) for v in range(int(n))]
     weights = spark.createDataFrame([(c, v, float(w)) for (c, v), w in zip(levels, fitted.coefficients.toArray())], "column_name string, value int, weight double")
     return counts.join(weights, ["column_name", "value"]).select("column_name", "value", "persons", "severe", F.exp("weight").alias("odds_ratio"))
