@@ -221,6 +221,14 @@ def test_personal_data_in_loose_notations_is_added(spark):
     assert [(t, bool(got[i])) for i, t in enumerate(loose + harmless)] == [(t, t in loose) for t in loose + harmless]
 
 
+def test_words_before_a_number_tell_what_it_is(spark):
+    # Made up for the test, as are all numbers here.
+    number, personal, other = "0171 555 0199", ["phone: ", "my mobile is ", "call "], ["order no. ", "invoice ", "tracking nr "]
+    rows = spark.createDataFrame([(i, f"The {w}{number} again.") for i, w in enumerate(personal + other)], "doc_id long, text string")
+    got = {r.doc_id: bool(r.spans) for r in find_personal_data(rows).collect()}
+    assert [got[i] for i in range(6)] == [True] * 3 + [False] * 3
+
+
 def test_quality_counts_and_learned_rules(spark, docs, texts):
     good = [f"{SENTENCE}{i} " + " ".join(f"w{i * k % 97}q{k}" for k in range(60)) for i in range(60)]
     bad = [" ".join(f"{chr(97 + k % 26)}{i}" + "#" * 3 for k in range(70)) for i in range(60)]
