@@ -5,6 +5,7 @@ cosine of their TF-IDF vectors. A word weighs by the share of all files that hav
 in fewer than one of ``RARE`` files weigh alike, so a score depends neither on the number
 of files nor on the words around a notice. A file without a notice of its own takes
 the licence found in a licence file of its directory, or of the nearest one above it.
+Texts are scored once; what follows reads the stored scores.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.decontamination import words_of
 from crashlens.llm.textmap import add_text_columns
+from crashlens.session import checkpoint_root
 
 _CREATIVE_COMMONS = {
     "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
@@ -40,8 +42,9 @@ def _gnu(name: str, version: str, date: str) -> list[str]:
 NOTICES = {
     "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007"),
     "Apache-2.0": ["Licensed under the {Apache} License, Version {2}.0", "{Apache} License Version {2}.0, January 2004"],
-    "BSD-2-Clause": ["in the documentation and/or other materials provided with the {distribution}. THIS {SOFTWARE IS PROVIDED} BY THE"],
+    "BSD-2-Clause": ["{BSD 2-Clause} License", "in the documentation and/or other materials provided with the {distribution}. THIS {SOFTWARE IS PROVIDED} BY THE"],
     "BSD-3-Clause": [
+        "{BSD 3-Clause} License",
         "{Redistribution} and use in {source} and {binary} forms, with or without modification, are permitted",
         "nor the {names} of its contributors may be used to {endorse} or promote {products} derived from this software",
     ],
@@ -74,6 +77,8 @@ NOTICES = {name: [*notices, f"{{SPDX-License-Identifier: {name}}}"] for name, no
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\..*)?$"
 
 
+#: Said just before a licence's name, this means that it is another one.
+DENIED = re.compile(rb"\b(not|never|isn t|aren t) (\S+ )?(licensed|released|distributed|available|covered)\b")
 #: Words in a smaller share of the files than one in so many weigh alike.
 RARE = 1000
 #: Different words that a task counts before it passes the counts on.
@@ -113,13 +118,18 @@ class Notices:
                 found = score, name
         return found
 
+    @staticmethod
+    def _denied(words: list[bytes], start: int, stretch: list[bytes], naming: set[bytes]) -> bool:
+        name = start + next(i for i, w in enumerate(stretch) if w in naming)
+        return DENIED.search(b" ".join(words[max(0, name - 6) : name])) is not None
+
     def _closest(self, words: list[bytes], places: list[int], length: int, naming: set[bytes], vector: dict[bytes, float]) -> float:
         """The highest cosine of a stretch of ``length`` words around one of ``places``."""
         best, after, last = 0.0, 0, max(0, len(words) - length)
         for place in places:
             for start in range(max(after, place - length + 1), min(place, last) + 1):
                 stretch = words[start : start + length]
-                if naming.issubset(stretch):
+                if naming.issubset(stretch) and not self._denied(words, start, stretch, naming):
                     sizes = {w: n * self.weight(w) for w, n in Counter(stretch).items()}
                     dot = sum(x * vector[w] for w, x in sizes.items() if w in vector)
                     best = max(best, dot / math.sqrt(sum(x * x for x in sizes.values())))
@@ -174,7 +184,8 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] = NOTICES, l
 
         return work
 
-    scored = add_text_columns(files.select("path", "text"), "text", "own string, score double", prepare, keep_text=False)
+    checkpoint_root(files.sparkSession)
+    scored = add_text_columns(files.select("path", "text"), "text", "own string, score double", prepare, keep_text=False).checkpoint()
     parts = F.split("path", "/", -1)
     placed = scored.withColumn("folder", F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/"))
     chief = placed.where(F.element_at(parts, -1).rlike(LICENCE_FILE) & F.col("own").isNotNull())
