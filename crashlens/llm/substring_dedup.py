@@ -33,6 +33,8 @@ from crashlens.session import checkpoint_root
 ANCHOR = 32
 #: Bytes hashed at once, and bytes of segments sorted at once.
 CHUNK, SORTED = 1 << 21, 1 << 20
+#: Rows that one key may always bring to a task, and tasks that share the rows of a heavier one.
+HEAVY, SALTS = 10_000, 100
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -171,16 +173,30 @@ def _counted_strings(cut: DataFrame, least: int) -> DataFrame:
     return strings.join(many, ["one", "two"], "left_semi").select("row", "start", (F.col("start") + least).alias("stop"))
 
 
+def _spread_join(many: DataFrame, one: DataFrame, keys: list[str], times: str, how: str) -> DataFrame:
+    """Join ``many`` with ``one``, which has a row per key and, in ``times``, its number of rows in ``many``.
+
+    The rows of a key that holds over a thousandth of all rows go to ``SALTS`` tasks. There are
+    fewer than a thousand such keys at any size, so they fit into the plan.
+    """
+    total = one.agg(F.sum(times)).first()[0] or 0
+    heavy = one.where(F.col(times) > max(total // 1000, HEAVY)).select(F.xxhash64(*keys)).collect()
+    hot = F.xxhash64(*keys).isin([r[0] for r in heavy])
+    salted = many.withColumn("salt", F.when(hot, F.pmod(F.xxhash64(*many.columns), F.lit(SALTS))).otherwise(0).cast("int"))
+    salts = F.when(hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    return salted.join(one.withColumn("salt", F.explode(salts)), [*keys, "salt"], how).drop("salt")
+
+
 def find_repeats(own: DataFrame, least: int = 200, crowded: int = 20_000) -> DataFrame:
     """Ranges ``row, start, stop`` of bytes that cover every string of ``least`` bytes found twice or more in texts ``row, t``."""
     every = _find_segments(own, least)
-    common = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
-    shared = every.join(common, "anchor", "left_semi").checkpoint()
+    common = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").checkpoint()
+    shared = _spread_join(every, common, ["anchor"], "times", "left_semi").checkpoint()
     contents = shared.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "n")).alias("one"))
     contents = contents.checkpoint()
-    copied = shared.join(contents.where("copies > 1"), ["anchor", "content"], "left_semi")
-    crowds = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
-    edges = contents.join(crowds, "anchor").select("one.*", "anchor", "crowd")
+    copied = _spread_join(shared, contents.where("copies > 1"), ["anchor", "content"], "copies", "left_semi")
+    crowds = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1").checkpoint()
+    edges = _spread_join(contents, crowds, ["anchor"], "crowd", "inner").select("one.*", "anchor", "crowd")
     whole = copied.select("row", "start", (F.col("start") + F.col("n") + least - 1).alias("stop"))
     found = whole.union(_sorted_shards(_cut(own, edges.where(F.col("crowd") <= crowded), least), least))
     if crowds.where(F.col("crowd") > crowded).isEmpty():
