@@ -7,7 +7,8 @@ fingerprints are compared, so exact copies cost one row each.
 Two fingerprints at most 2 bits apart agree on one of three blocks of bits, and
 on one of three parts of the other two blocks. Distinct fingerprints are dealt
 into shards by such a pair of agreeing parts, so every link lies within a
-shard and no shard needs all fingerprints. Each shard is a BK-tree: children are keyed by their
+shard and no shard needs all fingerprints. A shard crowded by a large family of
+near copies is dealt out again by more agreeing bits. Each shard is a BK-tree: children are keyed by their
 integer distance to the parent, and a search follows only the edges within
 the radius. A shard sends out links to the smallest member of each of its groups,
 never all pairs.
@@ -16,6 +17,7 @@ never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -30,6 +32,8 @@ from crashlens.session import checkpoint_root
 
 #: Shingles whose bits are counted at once.
 CHUNK = 1 << 16
+#: Shards whose members differ in no more than these bits are not split.
+FEW_BITS = 10
 
 
 def fingerprint(text: bytes | None, words_per_shingle: int = 3) -> int:
@@ -110,37 +114,24 @@ def shard_links(values: list[int], radius: int) -> list[tuple[int, int]]:
     return [(order[i], order[top(i)]) for i in range(len(order)) if top(i) != i]
 
 
-def _parts(lo: int, hi: int) -> list[tuple[int, int]]:
-    """Three ranges of bits that cover [lo, hi)."""
-    cuts = [lo + (hi - lo) * i // 3 for i in range(4)]
-    return list(zip(cuts, cuts[1:]))
+def _finer(mask: int) -> list[int]:
+    """For each third of the bits outside ``mask``: ``mask`` with that third added."""
+    free = [i for i in range(64) if not mask >> i & 1]
+    cuts = [len(free) * i // 3 for i in range(4)]
+    return [mask | sum(1 << i for i in free[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
-def _shard_keys(fp) -> Column:
-    """The nine shards of a fingerprint: one block of its bits, and one part of the rest."""
-    keys = []
-    for i, (lo, hi) in enumerate(_parts(0, 64)):
-        width = hi - lo
-        block = F.shiftrightunsigned(fp, lo).bitwiseAND(F.lit((1 << width) - 1))
-        below = fp.bitwiseAND(F.lit((1 << lo) - 1))
-        above = F.lit(0).cast("bigint") if hi == 64 else F.shiftleft(F.shiftrightunsigned(fp, hi), lo)
-        rest = above.bitwiseOR(below)
-        for j, (a, b) in enumerate(_parts(0, 64 - width)):
-            part = F.shiftrightunsigned(rest, a).bitwiseAND(F.lit((1 << (b - a)) - 1))
-            keys.append(F.shiftleft(block, 32).bitwiseOR(F.shiftleft(part, 4)).bitwiseOR(F.lit(3 * i + j)))
-    return F.array(*keys)
+def _masks(masks: list[int]) -> Column:
+    """An array of the masks as signed integers."""
+    return F.array(*[F.lit(m - (m >> 63 << 64)).cast("bigint") for m in masks])
 
 
-def near_links(prints: DataFrame, radius: int = 2) -> DataFrame:
-    """Links ``a, b`` that connect all distinct fingerprints (column ``fp``) within ``radius`` bits (0 to 2)."""
-    if not 0 <= radius <= 2:
-        raise ValueError("shards hold every link only up to a radius of 2 bits")
-
+def _search_shards(dealt: DataFrame, radius: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((k, v) for b in batches for k, v in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
+        rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
         links: list[tuple[int, int]] = []
-        for _, shard in groupby(rows, key=lambda r: r[0]):
-            members = [v for _, v in shard]
+        for _, shard in groupby(rows, key=lambda r: r[:2]):
+            members = [r[2] for r in shard]
             if len(members) > 1:
                 links += shard_links(members, radius)
             if len(links) > 50_000:
@@ -149,8 +140,33 @@ def near_links(prints: DataFrame, radius: int = 2) -> DataFrame:
         if links:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
 
-    dealt = prints.select(F.explode(_shard_keys(F.col("fp"))).alias("shard"), "fp")
-    return dealt.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, "a bigint, b bigint")
+    shards = dealt.select("mask", "agreed", "fp").repartition("mask", "agreed").sortWithinPartitions("mask", "agreed")
+    return shards.mapInArrow(run, "a bigint, b bigint")
+
+
+def near_links(prints: DataFrame, radius: int = 2, crowded: int = 4000) -> DataFrame:
+    """Links ``a, b`` that connect all distinct fingerprints (column ``fp``) within ``radius`` bits (0 to 2).
+
+    A shard of over ``crowded`` fingerprints is dealt into finer ones, whose members agree on a third of the
+    other bits too. This ends where ``FEW_BITS`` bits are left, since those tell only 2 ** ``FEW_BITS`` members apart.
+    """
+    if not 0 <= radius <= 2:
+        raise ValueError("shards hold every link only up to a radius of 2 bits")
+    masks = [m for third in _finer(0) for m in _finer(third)]
+    dealt, links = prints.select("fp", F.explode(_masks(masks)).alias("mask")), []
+    while True:
+        dealt = dealt.withColumn("agreed", F.col("fp").bitwiseAND(F.col("mask")))
+        if 64 - min(m.bit_count() for m in masks) <= FEW_BITS:
+            break
+        sizes = dealt.groupBy("mask", "agreed").agg(F.count(F.lit(1)).alias("members"))
+        crowds = sizes.where(F.col("members") > crowded).select("mask", "agreed").checkpoint()
+        if crowds.isEmpty():
+            break
+        links.append(_search_shards(dealt.join(crowds, ["mask", "agreed"], "left_anti"), radius))
+        finer = F.create_map(*[c for m in masks for c in (_masks([m])[0], _masks(_finer(m)))])
+        dealt = dealt.join(crowds, ["mask", "agreed"], "left_semi").select("fp", F.explode(finer[F.col("mask")]).alias("mask")).distinct()
+        masks = sorted({f for m in masks for f in _finer(m)})  # two ways may lead to the same bits
+    return reduce(DataFrame.union, links, _search_shards(dealt, radius))
 
 
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3, radius: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

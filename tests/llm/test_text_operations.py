@@ -17,7 +17,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from crashlens.llm import secrets
+from crashlens.llm import secrets, substring_dedup
 from crashlens.llm.decontamination import drop_contaminated, find_benchmark_passages
 from crashlens.llm.language import keep_known_languages, learn_languages, predict_languages
 from crashlens.llm.licenses import scan_licenses
@@ -25,7 +25,7 @@ from crashlens.llm.packing import pack_documents, plan_sequences
 from crashlens.llm.personal_data import find_personal_data
 from crashlens.llm.quality import judge_quality, learn_rules, rejected
 from crashlens.llm.secrets import find_secrets, mask_secrets
-from crashlens.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from crashlens.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from crashlens.llm.substring_dedup import remove_repeats
 from crashlens.llm.url_filter import judge_urls
 
@@ -59,8 +59,9 @@ def _sha(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("crowded", [20_000, 1])
-def test_repeats_equal_a_count_of_every_string(docs, texts, crowded):
+@pytest.mark.parametrize(("crowded", "heavy"), [(20_000, 10_000), (1, 10_000), (20_000, 1)])
+def test_repeats_equal_a_count_of_every_string(docs, texts, monkeypatch, crowded, heavy):
+    monkeypatch.setattr(substring_dedup, "HEAVY", heavy)
     data = {i: t.encode() for i, t in texts.items()}
     times = collections.Counter(b[i : i + 200] for b in data.values() for i in range(len(b) - 199))
     for row in remove_repeats(docs, crowded=crowded).collect():
@@ -91,6 +92,30 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert near_duplicate_groups(_empty(docs)).count() == 0
 
 
+@pytest.mark.parametrize("crowded", [4000, 20, 1])
+def test_a_large_family_of_near_copies_is_linked_in_any_shards(spark, crowded):
+    rng = np.random.default_rng(5)
+    family = [int(sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 4), replace=False))) ^ (0xF0F << 52) for _ in range(400)]
+    values = sorted({v - (v >> 63 << 64) for v in [*family, 0, 2**64 - 1, 2**63, *(int(v) for v in rng.integers(0, 2**63, 100))]})
+    root = {v: v for v in values}
+
+    def top(v):
+        while root[v] != v:
+            v = root[v]
+        return v
+
+    def groups(links):
+        root.update((v, v) for v in values)
+        for a, b in links:
+            low, high = sorted((top(a), top(b)))
+            root[high] = low
+        return {v: top(v) for v in values}
+
+    plain = groups([(a, b) for a, b in itertools.combinations(values, 2) if ((a ^ b) & (2**64 - 1)).bit_count() <= 2])
+    found = near_links(spark.createDataFrame([(v,) for v in values], "fp bigint"), crowded=crowded).collect()
+    assert groups(found) == plain
+
+
 def test_benchmark_passages_equal_a_plain_search(spark, docs, texts):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     items = [(1, SENTENCE), (10, SENTENCE), (2, "lazy dog"), (3, None), (4, ""), (5, texts[40]), (None, "fox")]
@@ -307,6 +332,16 @@ def test_licences_are_known_by_title_and_identifier(spark):
     assert {r.path: r.license for r in scan_licenses(rows).collect()} == texts
 
 
+def test_a_denied_licence_is_none(spark):
+    texts = {
+        "This work is not licensed under the MIT License.": None, "It isn't released under the Apache License, Version 2.0": None,
+        "Not for sale. Released under the MIT License.": "MIT", "BSD 3-Clause License\n\nCopyright (c)": "BSD-3-Clause",
+        "BSD 2-Clause License": "BSD-2-Clause", "Not licensed under the MIT License. Licensed under the Apache License, Version 2.0": "Apache-2.0",
+    }
+    rows = spark.createDataFrame([(t, t) for t in texts], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(rows).collect()} == texts
+
+
 def test_many_matches_are_found_in_place(spark):
     """Spans and masks equal a plain search, also where matches fill several levels of runs."""
     line = re.compile(r"AKIA[A-Z0-9]{12,}|(?<![0-9a-f])[0-9a-f]{32,}")
