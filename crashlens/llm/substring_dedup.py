@@ -176,11 +176,14 @@ def _counted_strings(cut: DataFrame, least: int) -> DataFrame:
 def _spread_join(many: DataFrame, one: DataFrame, keys: list[str], times: str, how: str) -> DataFrame:
     """Join ``many`` with ``one``, which has a row per key and, in ``times``, its number of rows in ``many``.
 
-    The rows of a key that holds over a thousandth of all rows go to ``SALTS`` tasks. There are
-    fewer than a thousand such keys at any size, so they fit into the plan.
+    The rows of a key that holds more than a task's even share of all rows go to ``SALTS`` tasks. Shares
+    below a thousandth are not split, so at any size there are fewer than a thousand such keys, which fit into the plan.
     """
     total = one.agg(F.sum(times)).first()[0] or 0
-    heavy = one.where(F.col(times) > max(total // 1000, HEAVY)).select(F.xxhash64(*keys)).collect()
+    tasks = min(int(one.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1000)
+    heavy = one.where(F.col(times) > max(total // tasks, HEAVY)).select(F.xxhash64(*keys)).collect()
+    if not heavy:
+        return many.join(one, keys, how)
     hot = F.xxhash64(*keys).isin([r[0] for r in heavy])
     salted = many.withColumn("salt", F.when(hot, F.pmod(F.xxhash64(*many.columns), F.lit(SALTS))).otherwise(0).cast("int"))
     salts = F.when(hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))

@@ -15,47 +15,43 @@ class SuffixArray:
     common: np.ndarray
 
 
-def build(data: np.ndarray, room: np.ndarray, least: int, longest: int) -> SuffixArray:
+def build(data: np.ndarray, room: np.ndarray, least: int) -> SuffixArray:
     """Sort the suffixes of all strings in ``data``; ``room`` is the number of bytes from each place to the end of its string.
 
-    ``common`` is exact where it is ``least`` (16 or more) or over, else 0. ``longest`` is the length of the longest string.
+    Every string is followed by one more byte, whose ``room`` is 0. ``common`` is exact where it is ``least``
+    (16 or more) or over, else 0. Suffixes are ranked by their first 7, 14, 28... bytes, and each
+    round sorts only those that are still equal. The end of a string comes before any byte and equals no other end.
     """
     n = len(data)
-    padded = np.concatenate((data, np.zeros(8, np.uint8))).astype(np.uint64)
-    key = np.zeros(n, np.uint64)
-    for i in range(8):
-        key = key << np.uint64(8) | np.where(room > i, padded[i : n + i], np.uint64(0))
-    short = room < 8
-    tie = np.where(short, np.arange(1, n + 1), 0)  # the end of a string equals no other
-    order = np.lexsort((tie, key))
-    rank = np.empty(n, np.int64)
-    rank[order] = np.concatenate(([0], np.cumsum((np.diff(key[order]) != 0) | (np.diff(tie[order]) != 0))))
-    levels, size = [rank], 8
-    while 2 * size <= longest:
-        after = np.full(n, -1, np.int64)
-        after[: max(0, n - size)] = rank[size:]
-        both = rank * (2 * n + 2) + after + 1
-        order = np.argsort(both, kind="stable")
-        rank = np.empty(n, np.int64)
-        rank[order] = np.concatenate(([0], np.cumsum(np.diff(both[order]) != 0)))
+    padded, key = np.concatenate((data, np.zeros(7, np.uint8))).astype(np.int64) + 1, np.zeros(n, np.int64)
+    for i in range(7):
+        key = key << 9 | np.where(room > i, padded[i : n + i], 0)
+    order, slots, rank = np.argsort(key), np.arange(n), np.zeros(n, np.int32)
+    keys, levels, size = key[order], [], 7
+    new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (room[order[1:]] < size), [True]))
+    while len(slots):
+        rank = rank.copy()
+        rank[order[slots]] = slots[np.maximum.accumulate(np.where(new[:-1], np.arange(len(slots)), 0))]
         levels.append(rank)
+        slots = slots[~(new[:-1] & new[1:])]
+        tied = order[slots]  # equal in ``size`` bytes, so each has that much room
+        keys = rank[tied].astype(np.int64) << 32 | rank[tied + size]
+        again = np.argsort(keys)
+        order[slots], keys = tied[again], keys[again]
+        new = np.concatenate(([True], keys[1:] != keys[:-1], [True]))
         size *= 2
-    after = np.full(n, -1, np.int64)
-    after[: max(0, n - size)] = rank[size:]
-    order = np.lexsort((after, rank))
     common = np.zeros(n, np.int64)
-    top = max(i for i in range(len(levels)) if 8 << i <= least)
+    top = max(i for i in range(len(levels)) if 7 << i <= least)
     near = np.flatnonzero(levels[top][order[1:]] == levels[top][order[:-1]]) + 1
     a, b = order[near - 1], order[near]
-    shared = np.zeros(len(near), np.int64)
-    for level in [len(levels) - 1, *reversed(range(len(levels)))]:
-        x, y = np.minimum(a + shared, n - 1), np.minimum(b + shared, n - 1)
-        shared += (levels[level][x] == levels[level][y]) * (8 << level)
+    for size, level in reversed([(7 << i, level) for i, level in enumerate(levels)]):
+        same = size * (level[a] == level[b])
+        a, b = a + same, b + same
     going = np.ones(len(near), bool)
-    for _ in range(7):
-        x, y = np.minimum(a + shared, n - 1), np.minimum(b + shared, n - 1)
-        going &= (data[x] == data[y]) & (room[x] > 0) & (room[y] > 0)
-        shared += going
+    for _ in range(6):
+        going &= (data[a] == data[b]) & (room[a] > 0) & (room[b] > 0)
+        a, b = a + going, b + going
+    shared = b - order[near]
     common[near] = np.where(shared >= least, shared, 0)
     return SuffixArray(order, common)
 
@@ -113,7 +109,7 @@ def repeated_ranges(strings: list[bytes], least: int) -> list[list[tuple[int, in
     room = (begin + lengths)[owner] - np.arange(len(data))
     before = np.concatenate(([0], data[:-1])).astype(np.int64)
     before[begin] = -1
-    suffixes = build(data, room, least, int(lengths.max()))
+    suffixes = build(data, room, least)
     reach = np.zeros(len(data), np.int64)
     for first, last, length in reversed(maximal_repeats(suffixes, before, least)):  # inner, longer repeats last
         reach[first : last + 1] = length
