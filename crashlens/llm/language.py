@@ -5,8 +5,9 @@ after a context is its share there; a byte not seen there escapes, at a cost, to
 the next shorter context, and in the end to all 256 bytes alike. The language
 whose frozen tree gives the whole text the shortest code wins.
 
-The trees are learned from a bounded sample and kept as one table of code
-lengths by (context, byte, language), so scoring a text is a lookup per byte.
+Each tree is learned from a bounded sample of its own language and kept as a table of code
+lengths by (context, byte), so scoring a text is a lookup per byte and language. A tree takes about
+5 MB and does not depend on the others: more languages never make one shallower.
 """
 
 from __future__ import annotations
@@ -17,27 +18,42 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.textmap import add_text_columns
 
 UNKNOWN = "und"
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
+#: How the arrays of a tree are stored.
+_STORED = {"symbol": np.int32, "context": np.uint16, "bits": np.float32}
 #: Bytes of text scored at once.
 CHUNK = 1 << 20
 
 
 @dataclass
-class LanguageModel:
+class ContextTree:
     """``symbol`` numbers the bytes (0: not learned), ``context`` maps three symbols to a row of ``bits``."""
 
-    languages: list[str]
     symbol: np.ndarray
     context: np.ndarray
     bits: np.ndarray
 
+    def costs(self, data: np.ndarray) -> np.ndarray:
+        """Bits for each byte of ``data`` but the first three, which are context only."""
+        size = int(self.symbol.max()) + 1
+        s = self.symbol[data].astype(np.int64)
+        after = self.context[(s[:-3] * size + s[1:-2]) * size + s[2:-1]].astype(np.int64)
+        return self.bits[after * size + s[3:]]
+
+
+@dataclass
+class LanguageModel:
+    """One tree per language."""
+
+    languages: list[str]
+    trees: list[ContextTree]
+
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each language needs for each text."""
         out = np.zeros((len(texts), len(self.languages)))
@@ -64,13 +80,14 @@ class LanguageModel:
 
     def _score(self, texts: list[bytes], known: int = 0) -> np.ndarray:
         """As ``code_lengths``; the first ``known`` bytes of a single text are context only."""
-        size = int(self.symbol.max()) + 1
-        s = self.symbol[np.frombuffer(b"\0\0\0" + b"\0\0\0".join(texts), np.uint8)].astype(np.int64)
-        begin = np.cumsum([3 + len(t) for t in texts]) - [len(t) for t in texts]
-        after = self.context[(s[:-3] * size + s[1:-2]) * size + s[2:-1]]
-        costs = self.bits.reshape(-1, len(self.languages))[after * size + s[3:]]
-        total = np.concatenate((np.zeros((1, costs.shape[1])), np.cumsum(costs, axis=0, dtype=np.float64)))
-        return total[begin - 3 + [len(t) for t in texts]] - total[begin - 3 + known]
+        data = np.frombuffer(b"\0\0\0" + b"\0\0\0".join(texts), np.uint8)
+        length = np.array([len(t) for t in texts])
+        begin = np.cumsum(3 + length) - length - 3
+        out = np.empty((len(texts), len(self.trees)))
+        for i, tree in enumerate(self.trees):
+            total = np.concatenate(([0.0], np.cumsum(tree.costs(data), dtype=np.float64)))
+            out[:, i] = total[begin + length] - total[begin + known]
+        return out
 
 
 def _trigram_counts(sample: DataFrame) -> DataFrame:
@@ -89,57 +106,54 @@ def _trigram_counts(sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(run, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def learn_languages(labelled: DataFrame, max_documents: int = 1500, max_grams: int = 250_000, max_contexts: int = 12_000) -> LanguageModel | None:
+def learn_languages(labelled: DataFrame, max_documents: int = 1500, max_contexts: int = 6000) -> LanguageModel | None:
     """Fit trees to ``labelled`` (key, lang, text); None if no row has both a language and a text.
 
-    At most about ``max_documents`` documents per language are read, chosen by a
-    hash of their key; the model keeps the ``max_grams`` most frequent byte runs of each language
-    and the ``max_contexts`` longest contexts with the largest shares of their languages, which bounds its size.
+    At most about ``max_documents`` documents per language are read, chosen by a hash of their key. A tree
+    keeps the ``max_contexts`` (up to 30,000) most frequent contexts of two and of three bytes, which bounds its size.
     """
+    if max_contexts > 30_000:
+        raise ValueError("contexts are numbered in 16 bits")
     rows = labelled.where("lang is not null and text is not null")
     totals = {r[0]: r[1] for r in rows.groupBy("lang").agg(F.count(F.lit(1))).collect()}
     if not totals:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, max_documents / n))])
     sample = rows.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).select("lang", "text")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")).alias("rank")
-    counts = _trigram_counts(sample).select("*", rank).where(F.col("rank") <= max_grams).orderBy("rank", "lang").toArrow()
-    languages = sorted(totals)
-    lang = pc.index_in(counts.column("lang"), pa.array(languages)).to_numpy().astype(np.int64)
-    return _build(languages, lang, counts.column("gram").to_numpy(), counts.column("n").to_numpy(), max_contexts)
 
+    def fit(counts: pa.Table) -> pa.Table:
+        tree = _build(counts.column("gram").to_numpy(), counts.column("n").to_numpy(), max_contexts)
+        return pa.table({"lang": counts.column("lang")[:1], **{k: [v.tobytes()] for k, v in vars(tree).items()}})
 
-def _build(languages: list[str], lang: np.ndarray, grams: np.ndarray, n: np.ndarray, max_contexts: int) -> LanguageModel:
+    trees = _trigram_counts(sample).groupBy("lang").applyInArrow(fit, "lang string, symbol binary, context binary, bits binary")
+    found = {r["lang"]: ContextTree(*(np.frombuffer(r[k], t) for k, t in _STORED.items())) for r in trees.collect()}
+    return LanguageModel(sorted(found), [found[x] for x in sorted(found)]) if found else None
+
+
+def _build(grams: np.ndarray, n: np.ndarray, max_contexts: int) -> ContextTree:
+    """The tree of one language, from the number of times ``n`` that each run of four bytes occurs."""
     seen = np.unique(grams & 255)
     symbol = np.zeros(256, np.int32)
     symbol[seen] = np.arange(1, len(seen) + 1)
-    size, many = len(seen) + 1, len(languages)
+    size = len(seen) + 1
     a, b, c, d = (symbol[grams >> s & 255].astype(np.int64) for s in (24, 16, 8, 0))
-    bits = np.full((1, size, many), 1 / 256, np.float32)  # no context: shares are learned below
-    context = np.zeros((size, size, size), np.int32)
+    bits = np.full((1, size), 1 / 256, np.float32)  # no context: shares are learned below
+    context = np.zeros((size, size, size), np.uint16)
     for order, key in enumerate((np.zeros_like(c), c, b * size + c, (a * size + b) * size + c)):
         names, row = np.unique(key, return_inverse=True)
         keep = np.ones(len(names), bool)
-        if order == 3:
-            weight = np.bincount(row, n / np.bincount(lang, n)[lang])
-            keep[np.argsort(-weight, kind="stable")[max_contexts:]] = False
-            keep[0] &= names[0] != 0
-        if order in (1, 2):
+        if order > 1:
+            keep[np.argsort(-np.bincount(row, n), kind="stable")[max_contexts:]] = False
+        if order:
             keep &= names % size > 0  # the start of a text has no context
         names, number = names[keep], np.cumsum(keep) - 1
         mine = keep[row]
-        cell = np.zeros((len(names), size, many), np.float32)
-        np.add.at(cell, (number[row[mine]], d[mine], lang[mine]), n[mine])
-        total, kinds = cell.sum(1), (cell > 0).sum(1)
-        if order == 0:
-            above = bits
-        else:
-            z, y = names // size % size, names % size
-            shorter = (np.zeros_like(y), context[0, 0, y], context[0, z, y])[order - 1]
-            above = bits[shorter]
-        with np.errstate(invalid="ignore", divide="ignore"):
-            escape = np.where(total > 0, kinds / (total + kinds), 1.0).astype(np.float32)[:, None, :]
-            shares = np.where(cell > 0, cell / (total + kinds).astype(np.float32)[:, None, :], escape * above)
+        cell = np.zeros((len(names), size), np.float32)
+        np.add.at(cell, (number[row[mine]], d[mine]), n[mine])
+        total, kinds = cell.sum(1, keepdims=True), (cell > 0).sum(1, keepdims=True)
+        z, y = names // size % size, names % size
+        above = bits if order == 0 else bits[(np.zeros_like(y), context[0, 0, y], context[0, z, y])[order - 1]]
+        shares = np.where(cell > 0, cell, kinds * above) / (total + kinds)
         if order == 0:
             bits = shares
             continue
@@ -148,10 +162,10 @@ def _build(languages: list[str], lang: np.ndarray, grams: np.ndarray, n: np.ndar
         if order == 1:
             context[:, :, names] = ids
         elif order == 2:
-            context[:, names // size, names % size] = ids
+            context[:, z, y] = ids
         else:
-            context[names // size // size, names // size % size, names % size] = ids
-    return LanguageModel(languages, symbol, context.ravel(), (-np.log2(bits)).astype(np.float32).reshape(-1, many))
+            context[names // size // size, z, y] = ids
+    return ContextTree(symbol, context.ravel(), (-np.log2(bits)).astype(np.float32).ravel())
 
 
 def add_language(docs: DataFrame, model: LanguageModel | None, text: str = "text", prefix: str = "", keep_text: bool = True) -> DataFrame:

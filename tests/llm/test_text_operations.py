@@ -9,6 +9,7 @@ import collections
 import dataclasses
 import hashlib
 import itertools
+import math
 import os
 import re
 import zlib
@@ -182,10 +183,40 @@ def test_languages_are_learned(spark, docs, data_root):
 def test_languages_with_few_documents_keep_their_byte_runs(spark):
     rare = "vuzo kipu vuzo kipu "
     rows = [(i, "en", SENTENCE) for i in range(200)] + [(200, "xx", rare * 3)]
-    model = learn_languages(spark.createDataFrame(rows, "key long, lang string, text string"), max_grams=60, max_contexts=60)
+    model = learn_languages(spark.createDataFrame(rows, "key long, lang string, text string"), max_contexts=60)
     assert model.code_lengths([rare.encode()])[0, model.languages.index("xx")] < 4 * len(rare)
 
 
+def test_further_languages_change_no_tree(spark):
+    schema = "key long, lang string, text string"
+    words = {"aa": "the cat sat on the mat ", "bb": "der hund liegt im garten ", "cc": "собака лежит в саду "}  # made up for the test
+    rows = [(10 * i + k, lang, w * (1 + k)) for i, (lang, w) in enumerate(words.items()) for k in range(10)]
+    few = learn_languages(spark.createDataFrame(rows[:10], schema), max_contexts=20)
+    many = learn_languages(spark.createDataFrame(rows, schema), max_contexts=20)
+    texts = [w.encode() for w in words.values()] + [b"", "½ dog".encode()]
+    assert many.languages == list(words)
+    assert few.code_lengths(texts)[:, 0].tolist() == many.code_lengths(texts)[:, 0].tolist()
+    assert many.code_lengths(texts)[:3].argmin(1).tolist() == [0, 1, 2]
+
+
+def test_code_lengths_equal_a_walk_down_the_tree(spark):
+    text = "abracadabra abra"  # made up for the test
+    model = learn_languages(spark.createDataFrame([(1, "xx", text)], "key long, lang string, text string"))
+    padded = b"\0\0\0" + text.encode()
+
+    def chance(context: bytes, byte: int) -> float:
+        after = [padded[i + 3] for i in range(len(text)) if padded[i + 3 - len(context) : i + 3] == context]
+        shorter = chance(context[1:], byte) if context else 1 / 256
+        if not after or context[-1:] == b"\0":
+            return shorter
+        return (after.count(byte) or len(set(after)) * shorter) / (len(after) + len(set(after)))
+
+    for other in (text, "bard", "zebra"):
+        line = b"\0\0\0" + other.encode()
+        bits = -sum(math.log2(chance(line[i : i + 3], line[i + 3])) for i in range(len(other)))
+        assert abs(model.code_lengths([other.encode()])[0, 0] - bits) < 1e-4
+
+
 SECRETS = "é token=secret=abc Token = \"abcdefgh\" SECRET:  'x' AKIA0123456789AB AKIAAKIA " + "0a" * 16 + " " + "0a" * 15 + " -----BEGIN RSA PRIVATE KEY-----"
 
 
