@@ -10,11 +10,9 @@ restarting it (or losing an executor) neither drops nor repeats input:
   month, ignoring records received more than a year after the accident. The
   result table is small (one row per month) and is rewritten whole by each
   micro-batch, which makes replays idempotent.
-* ``start_delivery_stream`` stages arriving delivery lines (each micro-batch
-  into its own folder, overwritten on replay) and applies every complete
-  delivery through the restartable ``apply_deliveries``; a delivery counts as
-  complete once lines of a later delivery arrive, and ``finish_deliveries``
-  applies the rest when the input is exhausted.
+* ``start_delivery_stream`` cleans arriving delivery lines once, in any order,
+  and logs each micro-batch when it is complete, so a replayed batch is skipped.
+  ``merged_tables`` then decides which delivery of an accident prevails.
 """
 
 from __future__ import annotations
