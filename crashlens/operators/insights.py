@@ -7,10 +7,10 @@ relates those counts; no rows are paired with each other within an accident.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,7 +93,12 @@ def figures_as_of(crashes: DataFrame, characteristics: DataFrame, persons: DataF
     involved = involved.select("year", F.greatest("since", "came").alias("since"), "until", F.lit(0).alias("accidents"), "persons", "killed")
     sums = [F.sum(c).cast("bigint").alias(c) for c in ("accidents", "persons", "killed")]
     spans = accidents.unionByName(involved).groupBy("year", "since", "until").agg(*sums)
-    held = spans.join(F.broadcast(states), F.col("as_of_year").between(F.col("since"), F.col("until")))
+    # The years themselves join the spans, which tells every span the last one.
+    none = [F.lit(0).cast("bigint").alias(c) for c in ("accidents", "persons", "killed")]
+    years = states.select(F.lit(None).cast("int").alias("year"), F.col("as_of_year").alias("since"), F.col("as_of_year").alias("until"), *none)
+    last = F.least("until", F.max("since").over(Window.partitionBy()))
+    held = spans.unionByName(years).withColumn("last", last).where("year is not null")
+    held = held.withColumn("as_of_year", F.explode(F.sequence("since", "last"))).join(states, "as_of_year")
     return held.groupBy("as_of_year", "year").agg(*sums)
 
 
@@ -122,6 +127,65 @@ def accident_stretches(characteristics: DataFrame, places: DataFrame, persons: D
     )
 
 
+def _curvature(levels: list[np.ndarray], weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per line of the equations of one Newton step, this task's sums; the last line holds the gradient, the loss and the rows.
+
+    Rows hold ``label`` and a value per column; ``weights`` has one per level of every column, then the intercept.
+    """
+    begin = np.cumsum([0, *map(len, levels)])
+    size = int(begin[-1]) + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size + 1, size + 2))
+        for batch in batches:
+            label = batch.column(0).to_numpy(zero_copy_only=False)
+            place = [np.searchsorted(known, batch.column(i + 1).to_numpy(zero_copy_only=False)) for i, known in enumerate(levels)]
+            score = weights[-1] + sum(weights[b + p] for b, p in zip(begin, place))
+            chance = 1 / (1 + np.exp(-score))
+            spread, error = chance * (1 - chance), chance - label
+            for i, p in enumerate(place):
+                a, n = begin[i], len(levels[i])
+                sums[a : a + n, size - 1] += np.bincount(p, spread, n)
+                sums[size, a : a + n] += np.bincount(p, error, n)
+                for j in range(i, len(place)):
+                    b, m = begin[j], len(levels[j])
+                    sums[a : a + n, b : b + m] += np.bincount(p * m + place[j], spread, n * m).reshape(n, m)
+            sums[size - 1, size - 1] += spread.sum()
+            sums[size, size - 1 :] += error.sum(), (np.logaddexp(0, score) - label * score).sum(), len(label)
+        yield pa.RecordBatch.from_pydict({"line": pa.array(range(size + 1), pa.int32()), "sums": list(sums)})
+
+    return run
+
+
+def _added(lines: pa.Table) -> pa.Table:
+    total = np.sum([line.values.to_numpy() for line in lines.column("sums")], axis=0)
+    return pa.table({"line": lines.column("line")[:1], "sums": [total]})
+
+
+def fit_odds(rows: DataFrame, levels: list[np.ndarray], penalty: float, tolerance: float = 1e-4) -> np.ndarray:
+    """Weights of a logistic regression of ``label`` on one indicator per level of every other column, then the intercept.
+
+    They minimise the mean loss plus ``penalty`` times the sum of squared weights. Newton's method needs some
+    six passes over the rows, however rare a level is. A step that raises the loss is halved.
+    """
+    size, schema = sum(map(len, levels)) + 1, "line int, sums array<double>"
+    ridge = np.append(np.full(size - 1, 2 * penalty), 0.0)
+    weights, step, best = np.zeros(size), np.zeros(size), np.inf
+    while True:
+        parts = rows.mapInArrow(_curvature(levels, weights + step), schema)
+        sums = np.array([r.sums for r in parts.groupBy("line").applyInArrow(_added, schema).orderBy("line").toLocalIterator()])
+        n = sums[size, size + 1]
+        loss = sums[size, size] / n + (ridge * (weights + step) ** 2).sum() / 2
+        if loss > best + 1e-12:
+            step = step / 2
+            continue
+        weights, best = weights + step, loss
+        upper = np.triu(sums[:size, :size]) / n
+        step = -np.linalg.solve(upper + np.triu(upper, 1).T + np.diag(ridge), sums[size, :size] / n + ridge * weights)
+        if np.abs(step).max() < tolerance:
+            return weights + step
+
+
 def severity_odds(details: DataFrame, columns: Sequence[str], penalty: float = 0.0005) -> DataFrame:
     """Odds ratio of being killed or hospitalised for every value of every column, all others held equal.
 
@@ -132,15 +196,13 @@ def severity_odds(details: DataFrame, columns: Sequence[str], penalty: float = 0
     counts = severity_by_value(details, columns).select(
         "column_name", "value", (F.col("n_1") + F.col("n_2") + F.col("n_3") + F.col("n_4")).alias("persons"), (F.col("n_3") + F.col("n_4")).alias("severe")
     )
-    spark, schema = details.sparkSession, "column_name string, value int, odds_ratio double"
+    spark, schema = details.sparkSession, "column_name string, value int, weight double"
     sides = rows.agg(F.min("label"), F.max("label")).first()
     if sides[0] == sides[1]:
-        return counts.join(spark.createDataFrame([], schema), ["column_name", "value"])
-    encoded = [f"{c}_levels" for c in columns]
-    encoder = OneHotEncoder(inputCols=list(columns), outputCols=encoded, dropLast=False).fit(rows)
-    vectors = VectorAssembler(inputCols=encoded, outputCol="features").transform(encoder.transform(rows)).select("label", "features")
-    # Spark's penalty is half of regParam.
-    fitted = LogisticRegression(regParam=2 * penalty, elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-8).fit(vectors)
-    levels = [(c, v) for c, n in zip(columns, encoder.categorySizes) for v in range(int(n))]
-    weights = spark.createDataFrame([(c, v, float(w)) for (c, v), w in zip(levels, fitted.coefficients.toArray())], "column_name string, value int, weight double")
+        found = []
+    else:
+        present = rows.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns]).first()
+        fitted = fit_odds(rows, [np.array(present[c]) for c in columns], penalty)
+        found = [(c, v, float(w)) for (c, v), w in zip([(c, v) for c in columns for v in present[c]], fitted)]
+    weights = spark.createDataFrame(found, schema)
     return counts.join(weights, ["column_name", "value"]).select("column_name", "value", "persons", "severe", F.exp("weight").alias("odds_ratio"))

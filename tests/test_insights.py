@@ -56,3 +56,25 @@ def test_views_hold_the_tables_they_name(spark, small):
     assert rows == {"persons": s.persons.count(), "raw_severity": s.raw_severity.count(), "details": s.details().count()}
     killed = spark.sql("SELECT count(*) FROM details WHERE severity = 4").first()[0]
     assert killed == s.details().where("severity = 4").count() > 0
+
+
+def test_odds_need_few_passes_even_with_rare_values(spark):
+    import numpy as np
+
+    from crashlens.operators.insights import fit_odds
+
+    passes = []
+
+    class Counted:
+        def mapInArrow(self, *args):
+            passes.append(1)
+            return rows.mapInArrow(*args)
+
+    rng = np.random.default_rng(5)
+    a, b = rng.integers(0, 4, 3000), np.where(rng.random(3000) < 0.002, 7, 1)
+    label = (rng.random(3000) < 0.1 + 0.2 * (a == 2)).astype(float)
+    rows = spark.createDataFrame([*zip(label.tolist(), a.tolist(), b.tolist())], "label double, a int, b int").repartition(3)
+    weights = fit_odds(Counted(), [np.arange(4), np.array([1, 7])], 0.0005)
+    x = np.column_stack([a == 0, a == 1, a == 2, a == 3, b == 1, b == 7, np.ones(3000)]).astype(float)
+    slope = x.T @ (1 / (1 + np.exp(-x @ weights)) - label) / 3000 + 0.001 * np.append(weights[:-1], 0)
+    assert np.abs(slope).max() < 1e-7 and len(passes) < 12
