@@ -156,3 +156,11 @@ def test_delivered_accidents_are_scored_by_the_stored_model(spark, small, scratc
     assert ml.score_severity(model, odd).where(F.col("predicted_severity").between(1, 4)).count() == one.count()
     again = modeling.score_deliveries(spark, small, model=f"{scratch}/model")
     assert _rows(again) == _rows(scores)
+
+
+def test_forest_gets_only_features_that_differ(spark, small):
+    from crashlens.plans.study import Study
+
+    stages = ml.fit_severity_model(Study(spark, small).details_table).pipeline.stages
+    used, whole = stages[-1].numFeatures, sum(stages[0].categorySizes)
+    assert 100 < used < 600 < 2000 < whole  # every birth year has a slot, and so do those before 1900
