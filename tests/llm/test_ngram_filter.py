@@ -80,3 +80,14 @@ def test_new_texts_are_likelier_than_by_single_words(spark, medium):
     docs = spark.read.parquet(os.path.join(medium, "documents.parquet"))
     new = score_texts(docs, "doc_id", "text", F.col("doc_id") % 10 == 4).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert new[0] > 0.9 * new[1]
+
+
+def test_words_are_counted_in_small_runs():
+    import pyarrow as pa
+
+    from crashlens.llm.ngram_filter import _read
+
+    texts = pa.array(["some words " * 20_000] * 30)
+    parts = [part for part, _ in _read(texts)]
+    assert [i for p in parts for i in range(p.start, p.stop)] == list(range(30))
+    assert max(p.stop - p.start for p in parts) * 220_001 <= 2 << 20

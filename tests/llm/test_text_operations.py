@@ -391,3 +391,16 @@ def test_numerals_are_no_letters(spark):
     rows = [(i, SENTENCE * 3, "en") for i in range(20)] + [(20, "½ ① Ⅷ 12", None), (21, "½ é", None)]
     found = {r.doc_id: r.lang_pred for r in predict_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert (found[20], found[21]) == ("und", "en")
+
+
+def test_texts_are_worked_on_in_small_runs(spark):
+    """A worker's memory follows the text at hand, not the rows that Spark sends at once."""
+    from crashlens.llm import textmap
+
+    def prepare():
+        return lambda texts: [[sum(len(t or b"") for t in texts)] * len(texts), [len(t or b"") for t in texts]]
+
+    docs = spark.range(40).selectExpr("id", "if(id = 7, null, repeat('word ', 100000 + cast(id as int))) as text").coalesce(1)
+    found = textmap.add_text_columns(docs, "text", "together bigint, own bigint", prepare, keep_text=False).collect()
+    assert [(r.id, r.own) for r in found] == [(i, 0 if i == 7 else 5 * (100000 + i)) for i in range(40)]
+    assert max(r.together for r in found) <= 4 << 20
