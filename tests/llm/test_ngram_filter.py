@@ -5,8 +5,10 @@ from __future__ import annotations
 import collections
 import math
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +93,17 @@ def test_words_are_counted_in_small_runs():
     parts = [part for part, _ in _read(texts)]
     assert [i for p in parts for i in range(p.start, p.stop)] == list(range(30))
     assert max(p.stop - p.start for p in parts) * 220_001 <= 2 << 20
+
+
+def test_counting_takes_little_memory():
+    rng, words = np.random.default_rng(1), 100_000
+    texts = pa.record_batch({"text": [" ".join(map(str, rng.integers(0, 50_000, words))) for _ in range(21)]})
+    tracemalloc.start()
+    try:
+        found = list(ngram_filter._count(4)(iter([texts])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    counted = sum(int(np.frombuffer(n, "<u4").sum()) for batch in found for n in batch.column("pairs_n").to_pylist())
+    assert counted == 21 * (words + 1)
+    assert peak < 60 * counted
