@@ -164,3 +164,19 @@ def test_forest_gets_only_features_that_differ(spark, small):
     stages = ml.fit_severity_model(Study(spark, small).details_table).pipeline.stages
     used, whole = stages[-1].numFeatures, sum(stages[0].categorySizes)
     assert 100 < used < 600 < 2000 < whole  # every birth year has a slot, and so do those before 1900
+
+
+def test_few_rows_tell_which_features_differ(spark, small):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.stat import Summarizer
+
+    from crashlens.plans.study import Study
+
+    rows = Study(spark, small).details().where("severity > 0")
+    encode = ml.encoder().fit(rows)
+    values, n = ml.value_table(rows, encode.getInputCols())
+    assert n == rows.count() and values.count() < 200 < n
+    ends = Summarizer.metrics("min", "max").summary(F.col("features"))
+    vectors = PipelineModel(stages=[encode, ml.assembler()])
+    few, all_rows = (vectors.transform(df).select(ends.alias("s")).select("s.*").first() for df in (values, rows))
+    assert few == all_rows
