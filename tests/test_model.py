@@ -180,3 +180,17 @@ def test_few_rows_tell_which_features_differ(spark, small):
     vectors = PipelineModel(stages=[encode, ml.assembler()])
     few, all_rows = (vectors.transform(df).select(ends.alias("s")).select("s.*").first() for df in (values, rows))
     assert few == all_rows
+
+
+def test_delivered_accidents_are_left_out_before_persons_are_joined(spark, small):
+    from crashlens.plans.study import Study
+
+    details = Study(spark, small).details(keyed=True)
+    delivered = Study(spark, small).latest.where("accident_id % 3 = 0").select("accident_id")
+    known = modeling._details_without(Study(spark, small), delivered)
+    assert _rows(known) == _rows(details.where("accident_id % 3 <> 0"))
+    lines = known._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    at = next(i for i, line in enumerate(lines) if "Join LeftAnti" in line)
+    end = next((i for i in range(at + 1, len(lines)) if depth(lines[i]) <= depth(lines[at])), len(lines))
+    assert not any("pedestrian" in line for line in lines[at:end])
