@@ -80,3 +80,20 @@ def test_numbering_holds_with_many_partitions(spark, small):
     expected = persons.withColumn("no", F.row_number().over(plain))
     order = [c for c in persons.columns if c != "accident_id"]
     assert sorted(map(str, number_within(persons, "accident_id", order, "no", 64).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_heavy_vehicles_are_found_without_parsing_codes(spark, small):
+    from crashlens.plans.queries import severity_by_light
+
+    plan = severity_by_light(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<accident_id:bigint,vehicle_id:string>" in plan
+
+
+def test_details_join_holds_when_pairs_are_counted_too_high(spark, odd):
+    from crashlens.operators.accidents import accident_details
+    from crashlens.plans.study import Study
+
+    s = Study(spark, odd)
+    tables = (s.latest, None, s.places, s.persons, s.vehicles)
+    high = s.pair_counts.withColumn("person_count", F.col("person_count") * 3)
+    assert sorted(accident_details(*tables, 20, high).collect()) == sorted(accident_details(*tables).collect())
