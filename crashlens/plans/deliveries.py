@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import delivery as dl
-from crashlens.operators.accidents import accident_details, distinct_places, distinct_vehicles
+from crashlens.operators.accidents import accident_details, distinct_places, distinct_vehicles, vehicle_person_counts
+from crashlens.operators.ingest import person_vehicles
 from crashlens.operators.quality import late_records_by_delivery as lateness
 from crashlens.operators.reports import compare_reports
 from crashlens.plans.study import Study, materialize
@@ -125,6 +126,10 @@ def late_records_by_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
 def reports_after_deliveries(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Merge all deliveries, write the details table of the merged state, and compare the study's reports with those before."""
     state = apply_lines(read_table(spark, base_dir, "delivery_lines"), work_dir(spark, "deliveries"))
-    now = merged_tables(spark, base_dir, state)
-    after = accident_details(now.characteristics, None, now.places, now.persons, now.vehicles)
-    return compare_reports(Study(spark, base_dir).details(), materialize(spark, after, "merged-details", path))
+    now, study = merged_tables(spark, base_dir, state), Study(spark, base_dir)
+    # Merged persons are all among these, and counting them needs no merge.
+    persons = person_vehicles(study.raw.road_users).unionByName(_applied(spark, state, "users").select("accident_id", "vehicle_id"))
+    after = accident_details(
+        now.characteristics, None, now.places, now.persons, now.vehicles, pair_counts=vehicle_person_counts(persons)
+    )
+    return compare_reports(study.details(), materialize(spark, after, "merged-details", path))
